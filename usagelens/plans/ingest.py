@@ -13,19 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens import schemas
+from usagelens.operators.deliveries import first_deliveries
 from usagelens.sources.store import ReportStore, store_root
 from usagelens.sources.tables import Tables
 
 INGEST_JOB = "ingest"
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """One row per ``message_id``: the delivery received first."""
-    columns = [c for c in raw.columns if c != "message_id"]
-    picked = raw.groupBy("message_id").agg(F.min_by(F.struct(*columns), "receivedAt").alias("row"))
-    return picked.select("message_id", *[F.col(f"row.{c}").alias(c) for c in columns])
-
-
 def quarantined(raw: DataFrame) -> DataFrame:
     """Deliveries without an event time, all columns kept."""
     return raw.filter(F.col("originalTimestamp").isNull())

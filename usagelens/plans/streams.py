@@ -34,7 +34,7 @@ def streaming_dedupe_activity(spark: SparkSession, tables_dir: str) -> DataFrame
     root = store_root(spark, "stream-dedupe")
     stream = S.read_activity_stream(spark, activity_source(tables_dir))
     _run(S.dedupe_deliveries(stream, f"{root}/activity", f"{root}/checkpoint"))
-    return spark.read.schema(schemas.ACTIVITY_RAW_CLEAN).parquet(f"{root}/activity")
+    return S.read_deliveries(spark, f"{root}/activity")
 
 
 def streaming_company_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from usagelens.streaming.activity import (
     daily_top_events,
     dedupe_deliveries,
     event_catalog,
+    first_deliveries,
     latest_counts,
+    read_deliveries,
     read_activity_stream,
 )
 
@@ -14,6 +16,8 @@ __all__ = [
     "daily_top_events",
     "dedupe_deliveries",
     "event_catalog",
+    "first_deliveries",
     "latest_counts",
+    "read_deliveries",
     "read_activity_stream",
 ]

@@ -4,8 +4,8 @@ The collector lands tracking calls as Parquet files; these queries read them
 as a stream (files in arrival order) and keep results current with
 checkpointed state, so a restarted query continues where it stopped:
 
-* :func:`dedupe_deliveries` passes each tracking call on once (file sink,
-  exactly once across restarts);
+* :func:`dedupe_deliveries` passes each tracking call on once, its earliest
+  delivery, and never twice across restarts;
 * :func:`company_event_counts` and :func:`daily_top_events` keep per-key counts
   current in update mode; every micro-batch's changed counts are written under
   its batch id, so a replayed batch overwrites itself, and the current value
@@ -17,16 +17,23 @@ Cleansing is the same DataFrame code as in the batch reports.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from usagelens import schemas
 from usagelens.functions import utc_wall_clock
 from usagelens.operators import cleanse as C
+from usagelens.operators.deliveries import first_deliveries
 from usagelens.settings import ReportSettings
 
 
+_SINK_SCHEMA = T.StructType([*schemas.ACTIVITY_RAW_CLEAN.fields, T.StructField("batch_id", T.LongType())])
+
+
 def read_activity_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed activity files as a stream, with the declared raw schema.
 
@@ -57,23 +64,47 @@ def _batch_writer(sink: str):
     return write
 
 
+def _pass_on_first_deliveries(sink: str, horizon_hours: float | None):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = first_deliveries(batch)
+        if batch_id > 0:
+            earlier = spark.read.schema(_SINK_SCHEMA).parquet(sink).filter(F.col("batch_id") < batch_id)
+            if horizon_hours is not None:
+                oldest = batch.agg(F.min("receivedAt")).first()[0]
+                if oldest is not None:
+                    since = oldest - dt.timedelta(hours=horizon_hours)
+                    earlier = earlier.filter(F.col("receivedAt") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz"))
+            firsts = firsts.join(earlier.select("message_id"), "message_id", "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return write
+
+
 def dedupe_deliveries(
-    stream: DataFrame, sink: str, checkpoint: str, redelivery_horizon: str | None = None, trigger=None
+    stream: DataFrame, sink: str, checkpoint: str, redelivery_horizon_hours: float | None = None, trigger=None
 ) -> StreamingQuery:
-    """Pass each ``message_id`` on once, into a Parquet file sink.
-
-    Without a horizon every ``message_id`` stays in the state store, which is
-    exact; with one (say ``"7 days"`` of receipt time), state older than the
-    horizon is dropped, bounding state for calls never redelivered that late.
+    """Pass each ``message_id`` on once, its earliest delivery, into ``sink``.
+
+    Each micro-batch keeps the first-received copy of every call in it (exact,
+    whatever order rows meet in), drops calls that earlier batches already
+    passed on, and writes under its batch id, so a batch replayed after a
+    restart overwrites itself and no call is emitted twice. Without a horizon
+    every earlier call is checked, which is exact; with one, only calls received
+    within that many hours before the batch are (Parquet statistics prune the
+    rest), which is exact when redeliveries never come later than that.
     """
-    rows = stream.drop("event_time")
-    if redelivery_horizon:
-        rows = rows.withWatermark("received_time", redelivery_horizon).dropDuplicatesWithinWatermark(["message_id"])
-    else:
-        rows = rows.dropDuplicates(["message_id"])
-    rows = rows.drop("received_time")
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer, sink, trigger)
+    rows = stream.drop("event_time", "received_time")
+    writer = (
+        rows.writeStream.foreachBatch(_pass_on_first_deliveries(sink, redelivery_horizon_hours))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _start(writer, None, trigger)
+
+
+def read_deliveries(spark: SparkSession, sink: str) -> DataFrame:
+    """The calls a dedupe stream has passed on so far."""
+    return spark.read.schema(_SINK_SCHEMA).parquet(sink).drop("batch_id")
 
 
 def company_event_counts(
