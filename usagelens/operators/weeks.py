@@ -80,11 +80,17 @@ def user_week_metrics(rows: DataFrame, settings: ReportSettings) -> DataFrame:
 
 
 def fill_missing_weeks(user_weeks: DataFrame) -> DataFrame:
-    """Add one zero row with username '0' for every empty week up to a company's last."""
-    last = user_weeks.groupBy("company").agg(F.max("week").alias("last_week"))
-    every = last.select("company", F.explode(F.sequence(F.lit(1).cast("long"), F.col("last_week"))).alias("week"))
-    present = user_weeks.select("company", "week").distinct()
-    missing = every.join(present, ["company", "week"], "left_anti")
+    """Add one zero row with username '0' for every empty week up to a company's last.
+
+    One aggregate per company collects its active weeks (at most one entry per
+    week of the log, however many users it has); the missing ones are the
+    difference from ``1..last week``, so no join is needed.
+    """
+    weeks = user_weeks.groupBy("company").agg(F.collect_set("week").alias("weeks"), F.max("week").alias("last_week"))
+    missing = weeks.select(
+        "company",
+        F.explode(F.array_except(F.sequence(F.lit(1).cast("long"), F.col("last_week")), F.col("weeks"))).alias("week"),
+    )
     fillers = missing.select(
         "company", "week", F.lit("0").alias("username"), *[F.lit(0).cast("long").alias(m) for m in METRICS]
     )

@@ -22,7 +22,7 @@ from usagelens.operators import companies as CO
 from usagelens.operators import engagement as E
 from usagelens.operators import weeks as W
 from usagelens.plans.context import ReportContext
-from usagelens.plans.weekly import replay_cutoffs
+from usagelens.plans.weekly import replay_schedule
 from usagelens.settings import ReportSettings
 from usagelens.sources.store import ReportStore, store_root
 
@@ -132,12 +132,13 @@ def run_champion_job(
     store: ReportStore,
     *,
     end: dt.datetime | None = None,
+    window_end: dt.datetime | None = None,
     settings: ReportSettings | None = None,
     inherit: bool = True,
     commit: bool = True,
 ) -> str | None:
     """Build and store one run of the champion report; returns its run date."""
-    ctx = ReportContext(spark, tables_dir, end=end, settings=settings)
+    ctx = ReportContext(spark, tables_dir, end=end, settings=settings, window_end=window_end, cache=True)
     run = ctx.run_date
     if run is None:
         return None
@@ -146,13 +147,16 @@ def run_champion_job(
         ctx.use_history(champion=stored_champion_history(store, version))
     elif not inherit:
         ctx.use_history(champion=store.empty(schemas.CHAMPION_WEEKS))
-    store.write_run(
-        CHAMPION_JOB,
-        run,
-        {"champion_weeks": ctx.champion_tables},
-        partition_by={"champion_weeks": "target"},
-        commit=commit,
-    )
+    try:
+        store.write_run(
+            CHAMPION_JOB,
+            run,
+            {"champion_weeks": ctx.champion_tables},
+            partition_by={"champion_weeks": "target"},
+            commit=commit,
+        )
+    finally:
+        ctx.release()
     return run
 
 
@@ -171,6 +175,10 @@ def backfill_champion_history(spark: SparkSession, tables_dir: str, store: Repor
     """Replay the champion job once per calendar week, from empty champion tables."""
     store = store or ReportStore(spark, store_root(spark, "champion-replay"))
     ctx = ReportContext(spark, tables_dir)
-    for cutoff in replay_cutoffs(ctx.tables):
-        run_champion_job(spark, tables_dir, store, end=cutoff, settings=ctx.settings, inherit=False)
+    for cutoff, newest in replay_schedule(ctx.tables):
+        if newest is None:
+            continue
+        run_champion_job(
+            spark, tables_dir, store, end=cutoff, window_end=newest, settings=ctx.settings, inherit=False
+        )
     return stored_champion_tables(store)

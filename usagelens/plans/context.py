@@ -54,10 +54,14 @@ class ReportContext:
         tier_history: DataFrame | None = None,
         champion_history: DataFrame | None = None,
         catalog: DataFrame | None = None,
+        window_end: dt.datetime | None = None,
         cache: bool = False,
     ):
         self.spark = spark
         self.cache = cache
+        self._persisted: list[DataFrame] = []
+        if window_end is not None:
+            self.__dict__["window_end"] = window_end
         self.tables = Tables(spark, tables_dir)
         self.end = end
         if settings is not None:
@@ -67,6 +71,19 @@ class ReportContext:
         self._champion_history = champion_history
         self._catalog = catalog
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Keep a frame that several outputs reuse in memory, when this run caches."""
+        if not self.cache:
+            return df
+        self._persisted.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        """Drop every frame this context kept in memory."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
     # ---- configuration and stored tables ----------------------------------
 
     @cached_property
@@ -120,7 +137,7 @@ class ReportContext:
         counts = rows.groupBy("company", "events").agg(
             F.count(F.lit(1)).alias("total"), F.max("day").alias("last_day")
         )
-        return counts.persist() if self.cache else counts
+        return self._keep(counts)
 
     @cached_property
     def company_event_counts(self) -> DataFrame:
@@ -193,7 +210,7 @@ class ReportContext:
     @cached_property
     def batch_user_weeks(self) -> DataFrame:
         """User-week rows of the trailing window, filler weeks included."""
-        return W.fill_missing_weeks(W.user_week_metrics(self.trailing, self.settings))
+        return self._keep(W.fill_missing_weeks(W.user_week_metrics(self.trailing, self.settings)))
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -201,7 +218,7 @@ class ReportContext:
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return CO.company_sizes(self.roster, self.settings.tier_bounds)
+        return self._keep(CO.company_sizes(self.roster, self.settings.tier_bounds))
 
     @cached_property
     def sized_batch(self) -> DataFrame:
@@ -233,7 +250,7 @@ class ReportContext:
 
     @cached_property
     def champion_user_weeks(self) -> DataFrame:
-        return W.fill_missing_weeks(W.user_week_metrics(self.champions, self.settings))
+        return self._keep(W.fill_missing_weeks(W.user_week_metrics(self.champions, self.settings)))
 
     @cached_property
     def champion_overrides(self) -> DataFrame:

@@ -152,7 +152,7 @@ def run_daily_job(spark: SparkSession, tables_dir: str, store: ReportStore, *, o
     ctx = ReportContext(spark, tables_dir, cache=True)
     report_date = ctx.latest_day
     if report_date is None:
-        ctx.event_counts.unpersist()
+        ctx.release()
         return None
     ctx.use_catalog(prior_catalog(store, ctx.tables, report_date))
     outputs = daily_outputs(ctx)
@@ -165,7 +165,7 @@ def run_daily_job(spark: SparkSession, tables_dir: str, store: ReportStore, *, o
         if replaced:
             store.write_run(DAILY_JOB, report_date, replaced, commit=len(replaced) == 2)
     finally:
-        ctx.event_counts.unpersist()
+        ctx.release()
     return report_date
 
 

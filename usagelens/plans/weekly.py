@@ -132,6 +132,7 @@ def run_weekly_company_job(
     store: ReportStore,
     *,
     end: dt.datetime | None = None,
+    window_end: dt.datetime | None = None,
     settings: ReportSettings | None = None,
     inherit: bool = True,
     commit: bool = True,
@@ -139,9 +140,10 @@ def run_weekly_company_job(
     """Build and store one run of the weekly company report; returns its run date.
 
     History comes from the latest version committed before the run date, else
-    from the inherited tables (``inherit``), else it is empty.
+    from the inherited tables (``inherit``), else it is empty. ``window_end``
+    (the newest event time before ``end``) may be given when already known.
     """
-    ctx = ReportContext(spark, tables_dir, end=end, settings=settings)
+    ctx = ReportContext(spark, tables_dir, end=end, settings=settings, window_end=window_end, cache=True)
     run = ctx.run_date
     if run is None:
         return None
@@ -153,13 +155,16 @@ def run_weekly_company_job(
         )
     elif not inherit:
         ctx.use_history(user=store.empty(schemas.USER_WEEKS), tier=store.empty(schemas.TIER_WEEKS))
-    store.write_run(
-        WEEKLY_JOB,
-        run,
-        {"user_weeks": ctx.new_user_history, "tier_weeks": ctx.tier_tables},
-        partition_by={"tier_weeks": "group_size"},
-        commit=commit,
-    )
+    try:
+        store.write_run(
+            WEEKLY_JOB,
+            run,
+            {"user_weeks": ctx.new_user_history, "tier_weeks": ctx.tier_tables},
+            partition_by={"tier_weeks": "group_size"},
+            commit=commit,
+        )
+    finally:
+        ctx.release()
     return run
 
 
@@ -194,19 +199,34 @@ def read_history_as_of(spark: SparkSession, tables_dir: str, as_of: str | None =
 # ---- replays --------------------------------------------------------------------
 
 
-def replay_cutoffs(tables: Tables) -> list[dt.datetime]:
-    """Monday 00:00 after each Sunday from the log's first Sunday to the Sunday on or after its end."""
-    lo, hi = tables.activity().agg(F.min("originalTimestamp"), F.max("originalTimestamp")).first()
-    if lo is None:
+def replay_schedule(tables: Tables) -> list[tuple[dt.datetime, dt.datetime | None]]:
+    """``(cutoff, newest event before it)`` for each replayed calendar week.
+
+    Cutoffs are Monday 00:00 after each Sunday from the first Sunday on or after
+    the log's earliest event to the first Sunday on or after its latest. The
+    newest event before every cutoff comes from one pass that keeps the latest
+    event of each day (one row per day reaches the driver).
+    """
+    per_day = (
+        tables.activity()
+        .filter(F.col("originalTimestamp").isNotNull())
+        .groupBy(F.to_date("originalTimestamp").alias("date"))
+        .agg(F.max("originalTimestamp").alias("newest"))
+        .collect()
+    )
+    if not per_day:
         return []
-    first = lo.date() + dt.timedelta(days=(6 - lo.date().weekday()) % 7)
-    last = hi.date() + dt.timedelta(days=(6 - hi.date().weekday()) % 7)
-    cutoffs = []
-    sunday = first
+    newest_by_day = sorted((r["date"], r["newest"]) for r in per_day)
+    lo, hi = newest_by_day[0][0], newest_by_day[-1][0]
+    sunday = lo + dt.timedelta(days=(6 - lo.weekday()) % 7)
+    last = hi + dt.timedelta(days=(6 - hi.weekday()) % 7)
+    schedule = []
     while sunday <= last:
-        cutoffs.append(dt.datetime.combine(sunday + dt.timedelta(days=1), dt.time()))
+        cutoff = dt.datetime.combine(sunday + dt.timedelta(days=1), dt.time())
+        before = [newest for day, newest in newest_by_day if day <= sunday]
+        schedule.append((cutoff, max(before) if before else None))
         sunday += dt.timedelta(days=7)
-    return cutoffs
+    return schedule
 
 
 def backfill_weekly_history(spark: SparkSession, tables_dir: str, store: ReportStore | None = None) -> DataFrame:
@@ -217,6 +237,10 @@ def backfill_weekly_history(spark: SparkSession, tables_dir: str, store: ReportS
     """
     store = store or ReportStore(spark, store_root(spark, "weekly-replay"))
     ctx = ReportContext(spark, tables_dir)
-    for cutoff in replay_cutoffs(ctx.tables):
-        run_weekly_company_job(spark, tables_dir, store, end=cutoff, settings=ctx.settings, inherit=False)
+    for cutoff, newest in replay_schedule(ctx.tables):
+        if newest is None:
+            continue
+        run_weekly_company_job(
+            spark, tables_dir, store, end=cutoff, window_end=newest, settings=ctx.settings, inherit=False
+        )
     return stored_user_weeks(store)
