@@ -43,3 +43,14 @@ def test_quartile_score_ties_score_low(spark):
     q = [F.lit(1.0), F.lit(2.0), F.lit(3.0)]
     got = [r["s"] for r in df.select(quartile_score(F.col("x"), *q).alias("s")).collect()]
     assert got == [1, 1, 2, 3, 4]
+
+
+def test_display_orders(spark):
+    from usagelens.operators.presentation import sort_counts, sort_weeks
+
+    weeks = spark.createDataFrame([("b", 10), ("a", 2), ("b", 9)], "company string, week long")
+    assert [tuple(r) for r in sort_weeks(weeks).collect()] == [("a", 2), ("b", 9), ("b", 10)]
+    counts = spark.createDataFrame(
+        [("x", "Report", 1), ("x", "Help", 3), ("x", "Admin", 1)], "company string, event_name string, total long"
+    )
+    assert [r["event_name"] for r in sort_counts(counts).collect()] == ["Help", "Admin", "Report"]

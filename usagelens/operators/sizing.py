@@ -1,0 +1,28 @@
+"""Broadcasting per-key tables only when their size is proven."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a per-key table (one row per company, say) that may be broadcast:
+# a few tens of bytes each, so well below executor memory.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_when_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The table, marked for broadcast when it has at most ``max_rows`` rows.
+
+    The table is materialised once in the shared checkpoint folder, which also
+    cuts its lineage, and counted there. Within the bound the join against it
+    needs no shuffle of the large side, so a hot key never lands in one task;
+    beyond it the join is left to a shuffle, where adaptive execution splits
+    skewed partitions.
+    """
+    from usagelens.sources.store import shared_folder
+
+    shared_folder(table.sparkSession)
+    stored = table.checkpoint(eager=True)
+    if stored.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(stored)
+    return stored

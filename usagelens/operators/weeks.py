@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions import contains_text
+from usagelens.operators.sizing import broadcast_when_small
 from usagelens.schemas import METRICS
 from usagelens.settings import ReportSettings
 
@@ -60,7 +61,7 @@ def assign_relative_week(rows: DataFrame) -> DataFrame:
     bounds = week_bounds(
         rows.groupBy("company").agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
     )
-    joined = rows.join(bounds, "company")
+    joined = rows.join(broadcast_when_small(bounds), "company")
     return joined.select(
         "company",
         "username",
@@ -74,7 +75,7 @@ def assign_relative_week(rows: DataFrame) -> DataFrame:
 def user_week_metrics(rows: DataFrame, settings: ReportSettings) -> DataFrame:
     """Per company, week and user: sign-in, confirm and all event counts."""
     days = user_days(rows, settings)
-    dated = days.join(week_bounds(days), "company")
+    dated = days.join(broadcast_when_small(week_bounds(days)), "company")
     week = relative_week(F.col("date"), F.col("anchor"), F.col("last_week")).alias("week")
     return dated.groupBy("company", week, "username").agg(*[F.sum(m).alias(m) for m in METRICS])
 
@@ -105,7 +106,7 @@ def company_week_totals(user_weeks: DataFrame) -> DataFrame:
 
 def approx_active_users(days: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct users per company and week, merged from HyperLogLog sketches."""
-    dated = days.join(week_bounds(days), "company")
+    dated = days.join(broadcast_when_small(week_bounds(days)), "company")
     week = relative_week(F.col("date"), F.col("anchor"), F.col("last_week")).alias("week")
     return dated.groupBy("company", week).agg(
         F.approx_count_distinct("username", relative_error).alias("active_users")

@@ -154,9 +154,11 @@ class ReportStore:
         commit: bool = True,
     ) -> tuple[str, str]:
         """Write all tables of one run, then commit them together."""
+        from usagelens.operators.presentation import cluster_for_storage
+
         attempt = f"attempt={uuid.uuid4().hex}"
         for name, df in tables.items():
-            writer = df.write.mode("overwrite")
+            writer = cluster_for_storage(name, df).write.mode("overwrite")
             column = (partition_by or {}).get(name)
             if column:
                 writer = writer.partitionBy(column)
@@ -181,8 +183,11 @@ class ReportStore:
 
     def write_dated(self, table: str, df: DataFrame, report_date: str) -> None:
         """Store a day's rows under ``report_date``; a rewrite of that date replaces it."""
+        from usagelens.operators.presentation import cluster_for_storage
+
         (
-            df.withColumn("report_date", F.lit(report_date).cast("date"))
+            cluster_for_storage(table, df)
+            .withColumn("report_date", F.lit(report_date).cast("date"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_date")
