@@ -54,3 +54,22 @@ def test_display_orders(spark):
         [("x", "Report", 1), ("x", "Help", 3), ("x", "Admin", 1)], "company string, event_name string, total long"
     )
     assert [r["event_name"] for r in sort_counts(counts).collect()] == ["Help", "Admin", "Report"]
+
+
+def test_column_mapping_and_date_parts(spark):
+    import datetime as dt
+
+    import pytest
+
+    from usagelens.operators.cleanse import add_date_parts, normalize_columns
+
+    raw = spark.createDataFrame(
+        [("ann@acme.example", dt.datetime(2021, 6, 22, 9), "Signin", None, "x")],
+        "userID string, originalTimestamp timestamp_ntz, event string, properties_value string, extra string",
+    )
+    out = normalize_columns(raw, {"userID": "userId"})
+    assert out.columns == ["userId", "originalTimestamp", "event", "properties_value"]
+    with pytest.raises(ValueError, match="userId"):
+        normalize_columns(raw)
+    parts = add_date_parts(out, "originalTimestamp").first()
+    assert (parts["day_of_month"], parts["month"], parts["year"]) == (22, 6, 2021)

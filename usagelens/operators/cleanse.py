@@ -15,6 +15,32 @@ from usagelens.functions import company_key
 from usagelens.settings import ReportSettings
 
 
+# Where the raw log names the report columns differently (one export says
+# ``userID``), map its names onto these.
+STANDARD_COLUMNS = ("userId", "originalTimestamp", "event", "properties_value")
+
+
+def normalize_columns(activity: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename source columns onto the standard report columns and keep only those.
+
+    ``mapping`` maps a source name to a standard one, e.g. ``{"userID": "userId"}``.
+    """
+    mapping = mapping or {}
+    renamed = activity.select(*[F.col(c).alias(mapping.get(c, c)) for c in activity.columns])
+    missing = [c for c in STANDARD_COLUMNS if c not in renamed.columns]
+    if missing:
+        raise ValueError(f"activity lacks the report columns {missing}")
+    return renamed.select(*STANDARD_COLUMNS)
+
+
+def add_date_parts(rows: DataFrame, column: str = "timestamp") -> DataFrame:
+    """Add ``day``-of-month, ``month`` and ``year`` of a timestamp column as numbers."""
+    ts = F.col(column)
+    return rows.withColumn("day_of_month", F.dayofmonth(ts)).withColumn("month", F.month(ts)).withColumn(
+        "year", F.year(ts)
+    )
+
+
 def is_test_or_anonymous(user: Column, settings: ReportSettings) -> Column:
     """True for rows the user rules remove: anonymous, an exact test name or a deny match."""
     return user.isNull() | (user == F.lit(settings.deny_exact)) | user.rlike(settings.deny_pattern)

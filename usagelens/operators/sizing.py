@@ -22,7 +22,12 @@ def broadcast_when_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
     from usagelens.sources.store import shared_folder
 
     shared_folder(table.sparkSession)
-    stored = table.checkpoint(eager=True)
+    table.persist()
+    try:
+        # Persisted first, so writing the checkpoint reuses the rows just computed.
+        stored = table.checkpoint(eager=True)
+    finally:
+        table.unpersist()
     if stored.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(stored)
     return stored

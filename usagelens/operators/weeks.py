@@ -10,6 +10,12 @@ Raw rows are first reduced to one row per (company, user, day); the week of
 a row depends only on its day, so weeks are assigned to those rows and not to
 raw events. The per-company bounds join then touches the reduced data only,
 and a company with a third of all events costs no more than its active days.
+That join is left to adaptive execution: once the bounds turn out small it
+becomes a broadcast join whose shuffle is read locally per mapper (no task
+receives a whole company), and otherwise skewed partitions are split. Only
+where raw events meet the bounds (:func:`assign_relative_week`) are the
+bounds materialised and broadcast after a size check, so the events are never
+shuffled at all.
 """
 
 from __future__ import annotations
@@ -75,7 +81,7 @@ def assign_relative_week(rows: DataFrame) -> DataFrame:
 def user_week_metrics(rows: DataFrame, settings: ReportSettings) -> DataFrame:
     """Per company, week and user: sign-in, confirm and all event counts."""
     days = user_days(rows, settings)
-    dated = days.join(broadcast_when_small(week_bounds(days)), "company")
+    dated = days.join(week_bounds(days), "company")
     week = relative_week(F.col("date"), F.col("anchor"), F.col("last_week")).alias("week")
     return dated.groupBy("company", week, "username").agg(*[F.sum(m).alias(m) for m in METRICS])
 
@@ -106,7 +112,7 @@ def company_week_totals(user_weeks: DataFrame) -> DataFrame:
 
 def approx_active_users(days: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct users per company and week, merged from HyperLogLog sketches."""
-    dated = days.join(broadcast_when_small(week_bounds(days)), "company")
+    dated = days.join(week_bounds(days), "company")
     week = relative_week(F.col("date"), F.col("anchor"), F.col("last_week")).alias("week")
     return dated.groupBy("company", week).agg(
         F.approx_count_distinct("username", relative_error).alias("active_users")

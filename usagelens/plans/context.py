@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from usagelens import schemas
 from usagelens.operators import cleanse as C
 from usagelens.operators import companies as CO
+from usagelens.operators import engagement as E
 from usagelens.operators import history as H
 from usagelens.operators import usage as U
 from usagelens.operators import weeks as W
@@ -259,9 +260,7 @@ class ReportContext:
     @cached_property
     def champion_batch(self) -> DataFrame:
         """Company-week totals of the engaged champion users, with overrides applied."""
-        from usagelens.operators.engagement import engaged_users
-
-        kept = engaged_users(self.champion_user_weeks, self.settings.interest_threshold)
+        kept = E.engaged_users(self.champion_user_weeks, self.settings.interest_threshold)
         totals = W.company_week_totals(kept)
         joined = totals.join(self.champion_overrides, "company", "left")
         return joined.select(*schemas.CHAMPION_WEEKS.fieldNames())

@@ -110,17 +110,15 @@ def company_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     used = counts.filter(F.col("company").isNotNull()).groupBy("company").agg(
         F.count(F.lit(1)).alias("events_used")
     )
-    catalog_size = U.update_event_catalog(counts, ctx.stored_catalog).agg(F.count(F.lit(1)).alias("catalog_size"))
-    summary = (
-        per_company.join(used, "company", "left")
-        .crossJoin(F.broadcast(catalog_size))
-        .join(ctx.sizes.select("company", "group_size"), "company", "left")
+    catalog_size = U.update_event_catalog(counts, ctx.stored_catalog).count()
+    summary = per_company.join(used, "company", "left").join(
+        ctx.sizes.select("company", "group_size"), "company", "left"
     )
     events_used = F.coalesce(F.col("events_used"), F.lit(0)).cast("long")
     return summary.select(
         "company", "rows", "users", "first_seen", "last_seen",
         events_used.alias("events_used"),
-        (F.col("catalog_size") - events_used).cast("long").alias("events_unused"),
+        (F.lit(catalog_size) - events_used).cast("long").alias("events_unused"),
         "group_size",
     )
 

@@ -144,10 +144,14 @@ def run_weekly_company_job(
     (the newest event time before ``end``) may be given when already known.
     """
     ctx = ReportContext(spark, tables_dir, end=end, settings=settings, window_end=window_end, cache=True)
-    run = ctx.run_date
-    if run is None:
+    if ctx.run_date is None:
         return None
-    version = store.latest_run(WEEKLY_JOB, before=run)
+    version = store.latest_run(WEEKLY_JOB, before=ctx.run_date)
+    return _store_weekly_run(ctx, store, version, inherit=inherit, commit=commit)[0]
+
+
+def _store_weekly_run(ctx: ReportContext, store: ReportStore, version, *, inherit: bool, commit: bool = True):
+    """Continue from ``version`` (or the inherited tables), write and commit; returns the new version."""
     if version is not None:
         ctx.use_history(
             user=store.read_version(WEEKLY_JOB, "user_weeks", version, schemas.USER_WEEKS),
@@ -156,16 +160,15 @@ def run_weekly_company_job(
     elif not inherit:
         ctx.use_history(user=store.empty(schemas.USER_WEEKS), tier=store.empty(schemas.TIER_WEEKS))
     try:
-        store.write_run(
+        return store.write_run(
             WEEKLY_JOB,
-            run,
+            ctx.run_date,
             {"user_weeks": ctx.new_user_history, "tier_weeks": ctx.tier_tables},
             partition_by={"tier_weeks": "group_size"},
             commit=commit,
         )
     finally:
         ctx.release()
-    return run
 
 
 def stored_user_weeks(store: ReportStore) -> DataFrame:
@@ -236,11 +239,14 @@ def backfill_weekly_history(spark: SparkSession, tables_dir: str, store: ReportS
     version the previous run committed; the result is the final history.
     """
     store = store or ReportStore(spark, store_root(spark, "weekly-replay"))
-    ctx = ReportContext(spark, tables_dir)
-    for cutoff, newest in replay_schedule(ctx.tables):
+    base = ReportContext(spark, tables_dir)
+    version = store.latest_run(WEEKLY_JOB)
+    for cutoff, newest in replay_schedule(base.tables):
         if newest is None:
             continue
-        run_weekly_company_job(
-            spark, tables_dir, store, end=cutoff, window_end=newest, settings=ctx.settings, inherit=False
-        )
+        ctx = ReportContext(spark, tables_dir, end=cutoff, settings=base.settings, window_end=newest, cache=True)
+        if version is not None and version[0] >= ctx.run_date:
+            # No newer activity than the last run: a rerun of that date, from the state before it.
+            version = store.latest_run(WEEKLY_JOB, before=ctx.run_date)
+        version = _store_weekly_run(ctx, store, version, inherit=False)
     return stored_user_weeks(store)
