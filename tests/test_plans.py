@@ -59,3 +59,34 @@ def test_latest_day_is_read_by_its_bounds(spark):
     ctx = ReportContext(spark, data_dir("sf0.001"))
     text = plan_text(ctx.latest_rows)
     assert "LessThan(originalTimestamp" in text and "GreaterThanOrEqual(originalTimestamp" in text
+
+
+ALL_QUERIES = QUERIES + [
+    daily.latest_day_activity,
+    daily.property_value_counts,
+    daily.ranked_top_events,
+    daily.event_first_use,
+    daily.company_usage_drilldown,
+    weekly.assign_relative_week,
+    weekly.company_week_totals,
+    weekly.tier_changes,
+    weekly.silent_companies,
+    weekly.company_week_trend,
+    champion.rfm_scores,
+    champion.apply_company_overrides,
+    champion.carry_forward_inactive,
+    champion.champion_users,
+    insights.test_account_audit,
+    insights.daily_activity_volume,
+    insights.late_rows_missed_by_daily,
+    insights.approx_company_week_active_users,
+    insights.approx_group_quartiles,
+    insights.unused_events_by_tier,
+]
+
+
+@pytest.mark.parametrize("query", ALL_QUERIES, ids=lambda q: q.__name__)
+def test_no_single_partition_funnel(spark, query):
+    """No query moves all of its rows into one partition (windows and sorts are keyed)."""
+    text = plan_text(query(spark, data_dir("sf0.001")))
+    assert "SinglePartition" not in text
