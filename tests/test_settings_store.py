@@ -65,3 +65,21 @@ def test_dated_rewrite_replaces_that_date_only(spark, tmp_path):
     store.write_dated("top_event", day2, "2024-01-02")
     got = sorted((str(r["report_date"]), r["event_name"]) for r in store.read_dated("top_event", schemas.TOP_EVENTS).collect())
     assert got == [("2024-01-01", "Signin"), ("2024-01-02", "Report")]
+
+
+def test_newest_event_time_with_a_hint(spark, tmp_path):
+    import datetime as dt
+
+    from fixtures import raw_table
+
+    from usagelens.sources.tables import newest_event_time
+
+    path = str(tmp_path / "activity_raw.parquet")
+    rows = [("a@x.example", dt.datetime(2024, 1, d, 9), "Signin", None) for d in (1, 5, 9)]
+    raw_table(spark, rows).coalesce(1).write.parquet(path)
+    newest = dt.datetime(2024, 1, 9, 9)
+    assert newest_event_time(spark, path) == newest
+    assert newest_event_time(spark, path, at_least=dt.datetime(2024, 1, 8)) == newest
+    # A hint newer than every row falls back to the whole log.
+    assert newest_event_time(spark, path, at_least=dt.datetime(2024, 2, 1)) == newest
+    assert newest_event_time(spark, path, end=dt.datetime(2024, 1, 6), at_least=dt.datetime(2024, 1, 8)) == dt.datetime(2024, 1, 5, 9)

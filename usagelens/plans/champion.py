@@ -22,7 +22,7 @@ from usagelens.operators import companies as CO
 from usagelens.operators import engagement as E
 from usagelens.operators import weeks as W
 from usagelens.plans.context import ReportContext
-from usagelens.plans.weekly import replay_schedule
+from usagelens.plans.weekly import replay_schedule, run_start
 from usagelens.settings import ReportSettings
 from usagelens.sources.store import ReportStore, store_root
 
@@ -138,11 +138,15 @@ def run_champion_job(
     commit: bool = True,
 ) -> str | None:
     """Build and store one run of the champion report; returns its run date."""
-    ctx = ReportContext(spark, tables_dir, end=end, settings=settings, window_end=window_end, cache=True)
+    latest = store.latest_run(CHAMPION_JOB)
+    ctx = ReportContext(
+        spark, tables_dir, end=end, settings=settings, window_end=window_end,
+        newest_hint=run_start(latest), cache=True,
+    )
     run = ctx.run_date
     if run is None:
         return None
-    version = store.latest_run(CHAMPION_JOB, before=run)
+    version = latest if latest is not None and latest[0] < run else store.latest_run(CHAMPION_JOB, before=run)
     if version is not None:
         ctx.use_history(champion=stored_champion_history(store, version))
     elif not inherit:

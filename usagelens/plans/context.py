@@ -56,11 +56,13 @@ class ReportContext:
         champion_history: DataFrame | None = None,
         catalog: DataFrame | None = None,
         window_end: dt.datetime | None = None,
+        newest_hint: dt.datetime | None = None,
         cache: bool = False,
     ):
         self.spark = spark
         self.cache = cache
         self._persisted: list[DataFrame] = []
+        self._newest_hint = newest_hint
         if window_end is not None:
             self.__dict__["window_end"] = window_end
         self.tables = Tables(spark, tables_dir)
@@ -188,7 +190,7 @@ class ReportContext:
     @cached_property
     def window_end(self) -> dt.datetime | None:
         """Newest event time of the raw log (before ``end``), before any cleansing."""
-        return newest_event_time(self.spark, self.tables.activity_path, self.end)
+        return newest_event_time(self.spark, self.tables.activity_path, self.end, self._newest_hint)
 
     @cached_property
     def run_date(self) -> str | None:

@@ -24,7 +24,7 @@ from usagelens.operators import history as H
 from usagelens.operators import weeks as W
 from usagelens.plans.context import ReportContext
 from usagelens.settings import ReportSettings
-from usagelens.sources.store import ReportStore, store_root
+from usagelens.sources.store import SEED_RUN, ReportStore, store_root
 from usagelens.sources.tables import Tables
 
 WEEKLY_JOB = "weekly_company"
@@ -143,13 +143,26 @@ def run_weekly_company_job(
     from the inherited tables (``inherit``), else it is empty. ``window_end``
     (the newest event time before ``end``) may be given when already known.
     """
-    ctx = ReportContext(spark, tables_dir, end=end, settings=settings, window_end=window_end, cache=True)
+    latest = store.latest_run(WEEKLY_JOB)
+    ctx = ReportContext(
+        spark, tables_dir, end=end, settings=settings, window_end=window_end,
+        newest_hint=run_start(latest), cache=True,
+    )
     if ctx.run_date is None:
         return None
-    version = store.latest_run(WEEKLY_JOB, before=ctx.run_date)
+    version = latest if latest is not None and latest[0] < ctx.run_date else store.latest_run(
+        WEEKLY_JOB, before=ctx.run_date
+    )
     return _store_weekly_run(ctx, store, version, inherit=inherit, commit=commit)[0]
 
 
+def run_start(version) -> dt.datetime | None:
+    """Midnight of a committed run's date: no newer run can have an earlier window end."""
+    if version is None or version[0] == SEED_RUN:
+        return None
+    return dt.datetime.fromisoformat(version[0])
+
+
 def _store_weekly_run(ctx: ReportContext, store: ReportStore, version, *, inherit: bool, commit: bool = True):
     """Continue from ``version`` (or the inherited tables), write and commit; returns the new version."""
     if version is not None:

@@ -151,21 +151,37 @@ def read_activity_raw(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.ACTIVITY_RAW, table="activity_raw")
 
 
-def newest_event_time(spark: SparkSession, path: str, end: dt.datetime | None = None) -> dt.datetime | None:
+def newest_event_time(
+    spark: SparkSession,
+    path: str,
+    end: dt.datetime | None = None,
+    at_least: dt.datetime | None = None,
+) -> dt.datetime | None:
     """Greatest ``originalTimestamp`` of the raw log (before ``end``), as UTC wall clock.
 
     One scalar comes back to the driver so that later filters can use it as a
-    literal and prune the scan.
+    literal and prune the scan. ``at_least`` is a hint, such as the date of the
+    previous run: when some row is that recent, the greatest timestamp is among
+    those rows, so only they are read (the bound reaches the Parquet reader and
+    skips older row groups and partitions); otherwise the whole column is read.
     """
-    raw = read_table(
-        spark,
-        path,
-        schemas.ACTIVITY_RAW,
-        table="activity_raw",
-        columns={"originalTimestamp"},
-        where=time_bounds(spark, path, "originalTimestamp", None, end),
-    )
-    return raw.agg(F.max("originalTimestamp")).first()[0]
+
+    def newest(start):
+        raw = read_table(
+            spark,
+            path,
+            schemas.ACTIVITY_RAW,
+            table="activity_raw",
+            columns={"originalTimestamp"},
+            where=time_bounds(spark, path, "originalTimestamp", start, end),
+        )
+        return raw.agg(F.max("originalTimestamp")).first()[0]
+
+    if at_least is not None and (end is None or at_least < end):
+        found = newest(at_least)
+        if found is not None:
+            return found
+    return newest(None)
 
 
 class Tables:
