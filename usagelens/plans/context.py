@@ -22,6 +22,7 @@ from usagelens.operators import engagement as E
 from usagelens.operators import history as H
 from usagelens.operators import usage as U
 from usagelens.operators import weeks as W
+from usagelens.operators.sizing import broadcast_when_small
 from usagelens.settings import ReportSettings, load_settings
 from usagelens.sources.tables import Tables, newest_event_time
 
@@ -41,7 +42,10 @@ class ReportContext:
 
     ``end`` (UTC wall clock, exclusive) limits the activity to what had happened
     by then, for replays; the ``*_history`` arguments replace the stored tables
-    with the state a previous run left.
+    with the state a previous run left. ``window_end`` (the newest event before
+    ``end``) and ``settings`` may be passed in when already known, and
+    ``newest_hint`` bounds the search for the newest event. With ``cache`` the
+    frames several outputs share are kept in memory until :meth:`release`.
     """
 
     def __init__(
@@ -63,6 +67,7 @@ class ReportContext:
         self.cache = cache
         self._persisted: list[DataFrame] = []
         self._newest_hint = newest_hint
+        # Values known up front fill the cached properties that would compute them.
         if window_end is not None:
             self.__dict__["window_end"] = window_end
         self.tables = Tables(spark, tables_dir)
@@ -224,26 +229,50 @@ class ReportContext:
         return self._keep(CO.company_sizes(self.roster, self.settings.tier_bounds))
 
     @cached_property
-    def sized_batch(self) -> DataFrame:
-        return CO.attach_company_size(self.batch_user_weeks, self.sizes)
+    def active_companies(self) -> DataFrame:
+        """Companies with activity this week, materialised and broadcast once counted."""
+        return broadcast_when_small(self.batch_user_weeks.select("company").distinct())
 
     @cached_property
-    def active_companies(self) -> DataFrame:
-        return self.batch_user_weeks.select("company").distinct()
+    def active_history(self) -> DataFrame:
+        """Stored user-weeks of the companies active this week (a broadcast semi join)."""
+        return self.user_history.join(self.active_companies, "company", "left_semi")
+
+    @cached_property
+    def inactive_history(self) -> DataFrame:
+        """Stored user-weeks of the other companies, which this run leaves as they are."""
+        return self.user_history.join(self.active_companies, "company", "left_anti")
+
+    @cached_property
+    def active_sizes(self) -> DataFrame:
+        """Head count and tier of the active companies, from their own roster rows only."""
+        roster = CO.merge_roster(self.active_history, self.batch_user_weeks)
+        return self._keep(CO.company_sizes(roster, self.settings.tier_bounds))
+
+    @cached_property
+    def sized_batch(self) -> DataFrame:
+        return CO.attach_company_size(self.batch_user_weeks, self.active_sizes)
 
     @cached_property
     def refreshed_history(self) -> DataFrame:
-        return CO.refresh_company_size(self.user_history, self.sizes, self.active_companies)
+        """Stored rows with the active companies' new head counts; the others as stored."""
+        refreshed = CO.refresh_company_size(self.active_history, self.active_sizes, self.active_companies)
+        return self.inactive_history.unionByName(refreshed)
 
     @cached_property
     def new_user_history(self) -> DataFrame:
-        return H.continue_user_weeks(self.sized_batch, self.user_history, self.refreshed_history).select(
-            *schemas.USER_WEEKS.fieldNames()
-        )
+        """Refreshed stored rows plus this week's, whole-row duplicates removed.
+
+        The duplicates are removed over the whole history, as stored tables may
+        already repeat rows; head counts were computed from the active
+        companies' roster rows only.
+        """
+        moved = H.continue_weeks(self.sized_batch, self.active_history)
+        return H.merge_history(self.refreshed_history, moved).select(*schemas.USER_WEEKS.fieldNames())
 
     @cached_property
     def continued_company_weeks(self) -> DataFrame:
-        return H.continue_weeks(H.company_week_batch(self.sized_batch), self.user_history)
+        return H.continue_weeks(H.company_week_batch(self.sized_batch), self.active_history)
 
     @cached_property
     def tier_tables(self) -> DataFrame:
