@@ -64,3 +64,15 @@ def test_streamed_counts_equal_batch_counts(spark, tmp_path):
     )
     batch = U.company_event_counts(C.cleanse(batch_raw, SETTINGS))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_dedupe_with_a_redelivery_horizon(spark, tmp_path):
+    landing, sink, checkpoint = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    deliveries(spark, [("m1", "ann@acme.example", at(0), at(1), "Signin")]).coalesce(1).write.parquet(f"{landing}/part1")
+    S.dedupe_deliveries(S.read_activity_stream(spark, f"{landing}/*"), sink, checkpoint, redelivery_horizon_hours=2).awaitTermination()
+    # A copy received within the horizon is recognised; a new call passes.
+    later = [("m1", "ann@acme.example", at(0), at(60), "Signin"), ("m2", "bob@acme.example", at(61), at(62), "Report")]
+    deliveries(spark, later).coalesce(1).write.parquet(f"{landing}/part2")
+    S.dedupe_deliveries(S.read_activity_stream(spark, f"{landing}/*"), sink, checkpoint, redelivery_horizon_hours=2).awaitTermination()
+    got = sorted((r["message_id"], r["receivedAt"]) for r in S.read_deliveries(spark, sink).collect())
+    assert got == [("m1", at(1)), ("m2", at(62))]

@@ -65,14 +65,6 @@ def store_root(spark: SparkSession, label: str = "reports") -> str:
     return f"{shared_folder(spark)}/usagelens-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def run_date(value: dt.date | dt.datetime | str) -> str:
-    if isinstance(value, str):
-        return value
-    if isinstance(value, dt.datetime):
-        value = value.date()
-    return value.isoformat()
-
-
 class ReportStore:
     """Report tables under one root folder (any Hadoop-compatible path)."""
 
