@@ -42,7 +42,7 @@ def ts(text: str) -> dt.datetime:
 
 
 # Raw activity: userId, originalTimestamp, event, properties_value.
-F1_ROWS = [
+SMALL_LOG = [
     ("ann@acme.example", ts("2021-06-01 10:00:00"), "Signin", None),
     ("ann@acme.example", ts("2021-06-08 09:00:00"), "ยืนยัน_form", "Form-12"),
     ("bob@acme.example", ts("2021-06-22 11:00:00"), "Signin", "123"),
@@ -58,17 +58,17 @@ F1_ROWS = [
     ("isaaac@acme.example", ts("2021-06-22 10:30:00"), "Signin", None),
 ]
 
-F1_CATALOG = ["Signin", "Legacy"]
+SMALL_CATALOG = ["Signin", "Legacy"]
 
 
-def raw_frame(spark, rows=F1_ROWS):
+def raw_frame(spark, rows=SMALL_LOG):
     """The raw activity columns, with timestamps as UTC wall clock."""
     return spark.createDataFrame(
         rows, "userId string, originalTimestamp timestamp_ntz, event string, properties_value string"
     )
 
 
-def raw_table(spark, rows=F1_ROWS):
+def raw_table(spark, rows=SMALL_LOG):
     """A full activity_raw table (all nine columns, zoned timestamps) for folder-based queries."""
     full = [
         (f"{i:016x}", u, f"{i:012x}", t, t, e, p, "lib 1.0", "en-US")
@@ -92,5 +92,5 @@ def settings_table(spark, rows=SETTING_ROWS):
     return spark.createDataFrame(rows, schemas.REPORT_SETTINGS)
 
 
-def catalog_table(spark, names=F1_CATALOG):
+def catalog_table(spark, names=SMALL_CATALOG):
     return spark.createDataFrame([(n,) for n in names], schemas.MODULE_CATALOG)

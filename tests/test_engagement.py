@@ -5,7 +5,7 @@ from __future__ import annotations
 from usagelens.operators import engagement as E
 
 # company, week, username, signin, submitted, all events (invented values).
-F2 = [
+SCORING_GROUPS = [
     ("A", 1, "p", 0, 0, 1),
     ("A", 1, "q", 1, 0, 4),
     ("A", 1, "r", 2, 1, 6),
@@ -20,14 +20,14 @@ SCHEMA = "company string, week long, username string, amount_of_signin long, amo
 
 
 def test_quartiles_interpolate(spark):
-    q = E.group_quartiles(spark.createDataFrame(F2, SCHEMA)).filter("company = 'A'").first()
+    q = E.group_quartiles(spark.createDataFrame(SCORING_GROUPS, SCHEMA)).filter("company = 'A'").first()
     assert (q["signin_q1"], q["signin_q2"], q["signin_q3"]) == (0.75, 1.5, 2.75)
     assert (q["submitted_q1"], q["submitted_q2"], q["submitted_q3"]) == (0.0, 0.5, 1.5)
     assert (q["events_q1"], q["events_q2"], q["events_q3"]) == (3.25, 5.0, 9.5)
 
 
 def test_scores_and_kept_rows(spark):
-    weeks = spark.createDataFrame(F2, SCHEMA)
+    weeks = spark.createDataFrame(SCORING_GROUPS, SCHEMA)
     scores = E.rfm_scores(weeks, E.group_quartiles(weeks))
     got = {(r["company"], r["username"]): (r["RFMGroup"], r["RFMScore"]) for r in scores.collect()}
     assert got == {
@@ -48,6 +48,6 @@ def test_scores_and_kept_rows(spark):
 
 
 def test_every_group_keeps_a_row(spark):
-    weeks = spark.createDataFrame(F2, SCHEMA)
+    weeks = spark.createDataFrame(SCORING_GROUPS, SCHEMA)
     kept = {r["company"] for r in E.engaged_users(weeks, 12).collect()}
     assert kept == {"A", "B", "C", "D"}

@@ -17,7 +17,7 @@ from usagelens.plans.context import ReportContext
 
 
 @pytest.fixture
-def f1_dir(spark, tables_dir):
+def small_log_dir(spark, tables_dir):
     empty = spark.createDataFrame
     return tables_dir(
         spark,
@@ -48,8 +48,8 @@ def test_cleanse_keeps_real_users(spark):
     assert ("Loading_page",) in rows(out.filter(F.col("username") == "bob@acme.example"), "events")
 
 
-def test_latest_day_and_its_counts(spark, f1_dir):
-    ctx = ReportContext(spark, f1_dir)
+def test_latest_day_and_its_counts(spark, small_log_dir):
+    ctx = ReportContext(spark, small_log_dir)
     assert ctx.latest_day == "2021-06-22"
     latest = ctx.latest_rows
     assert latest.count() == 5
@@ -66,8 +66,8 @@ def test_latest_day_and_its_counts(spark, f1_dir):
     ]
 
 
-def test_catalog_and_unused_events(spark, f1_dir):
-    ctx = ReportContext(spark, f1_dir)
+def test_catalog_and_unused_events(spark, small_log_dir):
+    ctx = ReportContext(spark, small_log_dir)
     catalog = {r["event_name"] for r in ctx.catalog.collect()}
     assert catalog == {"Signin", "signin", "ยืนยัน_form", "Loading_page", "Report", "Help", "Legacy"}
     unused = U.unused_events(ctx.company_event_counts, ctx.catalog)
@@ -83,14 +83,14 @@ def test_catalog_and_unused_events(spark, f1_dir):
         assert fired | missing == catalog and not fired & missing
 
 
-def test_drilldown_of_unknown_company_is_all_zero(spark, f1_dir):
-    ctx = ReportContext(spark, f1_dir)
+def test_drilldown_of_unknown_company_is_all_zero(spark, small_log_dir):
+    ctx = ReportContext(spark, small_log_dir)
     out = U.company_usage(ctx.company_event_counts, ctx.catalog, "nobody")
     assert out.count() == 7 and out.filter(F.col("total") != 0).count() == 0
 
 
-def test_trailing_window_uses_newest_raw_event(spark, f1_dir):
-    ctx = ReportContext(spark, f1_dir)
+def test_trailing_window_uses_newest_raw_event(spark, small_log_dir):
+    ctx = ReportContext(spark, small_log_dir)
     # The newest raw row is a test account at 23 June 08:00; the window starts six days earlier.
     assert str(ctx.window_end) == "2021-06-23 08:00:00"
     assert rows(ctx.trailing, "username", "events") == [
