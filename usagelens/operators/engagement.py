@@ -82,3 +82,22 @@ def engaged_users(user_weeks: DataFrame, threshold: int) -> DataFrame:
     """Quartiles, scores and the keep rule in one go."""
     scored = rfm_scores(user_weeks, group_quartiles(user_weeks), keep_metrics=True)
     return select_engaged_users(scored, threshold)
+
+
+def score_trend(scored: DataFrame) -> DataFrame:
+    """Each user-week's combined score next to the same user's score the week before.
+
+    Filler rows ('0') are not users and are left out; ``previous_score`` and
+    ``change`` are null when the user had no row in the previous week. The
+    previous week is found with an equi-join on (company, user, week), so a
+    large company is spread over many tasks.
+    """
+    users = scored.filter(F.col("username") != F.lit("0")).select("company", "week", "username", "RFMScore")
+    previous = users.select(
+        "company", "username", (F.col("week") + 1).alias("week"), F.col("RFMScore").alias("previous_score")
+    )
+    joined = users.join(previous, ["company", "username", "week"], "left")
+    return joined.select(
+        "company", "week", "username", "RFMScore", "previous_score",
+        (F.col("RFMScore") - F.col("previous_score")).alias("change"),
+    )

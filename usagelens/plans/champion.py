@@ -117,6 +117,14 @@ def engaged_users_whole_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.engaged_users(weeks, ctx.settings.interest_threshold)
 
 
+def champion_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark-company user and relative week over the whole log: score and week-over-week change."""
+    ctx = ReportContext(spark, tables_dir)
+    rows = C.with_company(C.filter_champions(ctx.cleansed()))
+    weeks = W.fill_missing_weeks(W.user_week_metrics(rows, ctx.settings))
+    return E.score_trend(E.rfm_scores(weeks, E.group_quartiles(weeks)))
+
+
 # ---- the job ------------------------------------------------------------------
 
 

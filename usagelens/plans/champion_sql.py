@@ -147,6 +147,18 @@ ENGAGED_USERS_WHOLE_LOG = with_ctes(
     *scoring("ew"),
 ) + "SELECT * FROM ew_kept"
 
+CHAMPION_SCORE_TREND = with_ctes(
+    *BASE,
+    """champ_all AS (SELECT * FROM cleansed WHERE label = 1 AND company IS NOT NULL)""",
+    user_weeks("champ_all", "ew"),
+    *scoring("ew")[:3],
+) + """
+SELECT x.company, x.week, x.username, x.RFMScore, p.RFMScore AS previous_score, x.RFMScore - p.RFMScore AS change
+FROM ew_scored x
+LEFT JOIN ew_scored p ON p.company = x.company AND p.username = x.username AND p.week = x.week - 1
+WHERE x.username <> '0'
+"""
+
 QUERIES = {
     "filter_champions": FILTER_CHAMPIONS,
     "champion_user_weeks": CHAMPION_USER_WEEKS,
@@ -164,4 +176,5 @@ QUERIES = {
     "weekly_champion_report": ROUTE_CHAMPION_TABLES,
     "champion_users": CHAMPION_USERS,
     "engaged_users_whole_log": ENGAGED_USERS_WHOLE_LOG,
+    "champion_score_trend": CHAMPION_SCORE_TREND,
 }
