@@ -97,3 +97,12 @@ def test_daily_rerun_keeps_one_copy(spark, log_dir, tmp_path):
     version = store.latest_run(daily.DAILY_JOB)
     modules = {r["event_name"] for r in store.read_version(daily.DAILY_JOB, "modules", version, schemas.EVENT_CATALOG).collect()}
     assert modules == {"Signin", "Legacy", "ยืนยัน_form", "Report"}
+
+
+def test_command_line_runs_a_job(spark, log_dir, tmp_path):
+    from usagelens.__main__ import main
+
+    store_dir = str(tmp_path / "store")
+    main(["weekly", "--tables", log_dir, "--store", store_dir])
+    history = weekly.stored_user_weeks(ReportStore(spark, store_dir))
+    assert weeks_by_company(history) == {"acme": [1], "zeta": [1]}
