@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +15,18 @@ BROADCAST_ROWS = 2_000_000
 def broadcast_when_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The table, marked for broadcast when it has at most ``max_rows`` rows.
 
-    The table is materialised once in the shared checkpoint folder, which also
-    cuts its lineage, and counted there. Within the bound the join against it
-    needs no shuffle of the large side, so a hot key never lands in one task;
-    beyond it the join is left to a shuffle, where adaptive execution splits
-    skewed partitions.
+    The table is written once as Parquet into the shared checkpoint folder,
+    which cuts its lineage, and counted from the file footers. Within the bound
+    the join against it needs no shuffle of the large side, so a hot key never
+    lands in one task; beyond it the join is left to a shuffle, where adaptive
+    execution splits skewed partitions.
     """
     from usagelens.sources.store import shared_folder
 
-    shared_folder(table.sparkSession)
-    table.persist()
-    try:
-        # Persisted first, so writing the checkpoint reuses the rows just computed.
-        stored = table.checkpoint(eager=True)
-    finally:
-        table.unpersist()
-    if stored.limit(max_rows + 1).count() <= max_rows:
+    spark = table.sparkSession
+    path = f"{shared_folder(spark)}/usagelens-keys-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    stored = spark.read.parquet(path)
+    if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored
