@@ -17,7 +17,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
     A session that names no such folder uses its warehouse, which is shared as well.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    base = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    )
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 

@@ -22,8 +22,10 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _OTHERS = "\x00-\x1f!-&(-@\\[-`{-\x7f"
 _RUNS = re.compile(f"[{_LETTERS}]+|[{_OTHERS}]+")
 _ALL_RUNS = re.compile(f"[{_LETTERS}{_OTHERS}]+")
+#: The usual chunk: a word, with a punctuation mark or without.
+_WORD_AND_MARK = re.compile(f"([{_LETTERS}]+)([.,;:!?]?)")
 _SPACES = re.compile(r"\s\s")
-_REMEMBERED_CHUNKS = 600_000
+_REMEMBERED_CHUNKS = 900_000
 
 
 def chunks(text: str | None) -> list[str]:
@@ -72,18 +74,28 @@ class ChunkEncoder:
 
     def _learn_chunks(self, parts: set[str], known: dict[str, bytes], before: str) -> None:
         """``before`` stands before each part in its text; what ``known`` holds was encoded with it."""
-        whole, composed = set(), {}
-        for part in parts.difference(known):
-            if _ALL_RUNS.fullmatch(part) and not _SPACES.search(part) and not self._special.search(part):
-                composed[part] = _RUNS.findall(part)
+        new = parts.difference(known)
+        marked, composed, whole, inner = [], {}, set(), set()
+        for part in new:
+            if usual := _WORD_AND_MARK.fullmatch(part):
+                word, mark = usual.groups()
+                whole.add(word)
+                if mark:
+                    marked.append((part, word, mark))
+            elif _ALL_RUNS.fullmatch(part) and not _SPACES.search(part) and not self._special.search(part):
+                runs = composed[part] = _RUNS.findall(part)
+                whole.add(runs[0])
+                inner.update(runs[1:])
             else:
                 whole.add(part)
-        whole.update(runs[0] for runs in composed.values())
+        inner.update({mark for _, _, mark in marked})
         self._learn(whole.difference(known), known, before)
-        self._learn({run for runs in composed.values() for run in runs[1:]}.difference(self._first), self._first, "")
+        self._learn(inner.difference(self._first), self._first, "")
+        first = self._first
+        known.update({part: known[word] + first[mark] for part, word, mark in marked})
         for part, runs in composed.items():
             if len(runs) > 1:
-                known[part] = known[runs[0]] + b"".join([self._first[run] for run in runs[1:]])
+                known[part] = known[runs[0]] + b"".join([first[run] for run in runs[1:]])
 
     def _learn(self, parts: set[str], known: dict[str, bytes], before: str) -> None:
         words = [part for part in parts if before and part.isalpha()]

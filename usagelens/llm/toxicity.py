@@ -57,7 +57,7 @@ class TermMatcher:
 
     def __init__(self, terms: Iterable[str]):
         self._terms = set(terms)
-        self._edits: dict[str, int] = {}
+        self._edits: dict[str, int] = {"": 0}
         self._children: dict[str, set[str]] = defaultdict(set)
         for term in self._terms:
             for end in range(len(term) + 1):
