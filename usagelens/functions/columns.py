@@ -63,10 +63,12 @@ def quartile_score(value: Column, q1: Column, q2: Column, q3: Column) -> Column:
 def utc_wall_clock(ts: Column, session_time_zone: str) -> Column:
     """An instant (TIMESTAMP) as its UTC wall clock (TIMESTAMP_NTZ).
 
-    Casting to TIMESTAMP_NTZ keeps the wall clock of the session time zone, so
-    outside a UTC session the result is shifted back to UTC explicitly.
+    Casting to TIMESTAMP_NTZ keeps the wall clock of the session time zone. Where
+    that isn't UTC, the time since 1970 is added to a UTC date instead, because a
+    wall clock is ambiguous in the hour in which summer time ends.
     """
     local = ts.cast("timestamp_ntz")
     if session_time_zone in _UTC_NAMES:
         return local
-    return F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), local)
+    seconds = F.unix_micros(ts).cast("decimal(20, 0)") / F.lit(1_000_000).cast("decimal(7, 0)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18, 6)"))

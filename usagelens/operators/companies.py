@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from usagelens.functions import size_tier
 from usagelens.schemas import USER_WEEKS
 
-# Override rules are configuration; a larger table is a mistake, not data.
-MAX_OVERRIDE_RULES = 10_000
 
 
 def merge_roster(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -55,20 +53,16 @@ def user_event_counts(champion_rows: DataFrame) -> DataFrame:
 def apply_company_overrides(active_counts: DataFrame, rules: DataFrame) -> DataFrame:
     """Tier and head count from the last matching override rule, else the active-user count.
 
-    A rule matches when its pattern regex-searches the company key. The rules
-    table is small configuration: it is size-checked and broadcast, and the
-    regex match is a broadcast nested-loop join on the handful of companies.
+    A rule matches when its pattern regex-searches the company key. Of several
+    matching rules the one with the highest order holds.
     """
-    if rules.limit(MAX_OVERRIDE_RULES + 1).count() > MAX_OVERRIDE_RULES:
-        raise ValueError(f"override_rules holds more than {MAX_OVERRIDE_RULES} rules")
     r = rules.select(
         F.col("rule_order"), F.col("pattern"), F.col("group_size").alias("rule_size"),
         F.col("number_of_user").alias("rule_users"),
     )
-    matched = active_counts.join(F.broadcast(r), F.expr("company rlike pattern"), "left")
-    last = matched.groupBy("company", "active_users").agg(
-        F.max_by(F.struct("rule_size", "rule_users"), "rule_order").alias("rule")
-    )
+    matched = active_counts.select("company").join(r, F.expr("company rlike pattern"))
+    rule = matched.groupBy("company").agg(F.max_by(F.struct("rule_size", "rule_users"), "rule_order").alias("rule"))
+    last = active_counts.join(rule, "company", "left")
     has_rule = F.col("rule").isNotNull()
     return last.select(
         "company",

@@ -132,5 +132,5 @@ def company_week_trend(tier_history: DataFrame) -> DataFrame:
 
 def route(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Each row with its report table; rows of unrouted companies are dropped."""
-    routed = rows.join(F.broadcast(routes.select("company", "target")), "company")
+    routed = rows.join(routes.select("company", "target"), "company")
     return routed.select("target", *CHAMPION_WEEKS.fieldNames())

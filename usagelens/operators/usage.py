@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import clean_property
-from usagelens.operators.sizing import broadcast_when_small
 
 
 def event_counts(rows: DataFrame) -> DataFrame:
@@ -66,11 +65,10 @@ def unused_events(company_counts: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The candidates are the distinct companies paired with the catalogue (both
     deduplicated first, so no raw rows are paired), minus the pairs that were
-    used. The catalogue is broadcast once its size is checked, so the pairing
-    is a broadcast nested-loop join that never shuffles the companies.
+    used. How the two are paired is left to Spark.
     """
     companies = company_counts.select("company").distinct()
-    candidates = companies.crossJoin(broadcast_when_small(catalog.select("event_name").distinct()))
+    candidates = companies.crossJoin(catalog.select("event_name").distinct())
     unused = candidates.join(company_counts.select("company", "event_name"), ["company", "event_name"], "left_anti")
     return unused.select(F.col("event_name").alias("non_click_event"), "company")
 

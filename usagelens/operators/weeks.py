@@ -10,12 +10,8 @@ Raw rows are first reduced to one row per (company, user, day); the week of
 a row depends only on its day, so weeks are assigned to those rows and not to
 raw events. The per-company bounds join then touches the reduced data only,
 and a company with a third of all events costs no more than its active days.
-That join is left to adaptive execution: once the bounds turn out small it
-becomes a broadcast join whose shuffle is read locally per mapper (no task
-receives a whole company), and otherwise skewed partitions are split. Only
-where raw events meet the bounds (:func:`assign_relative_week`) are the
-bounds materialised and broadcast after a size check, so the events are never
-shuffled at all.
+The rows of a company are dealt over several salts for that join, each with a
+copy of the company's bounds, so that no task receives a whole large company.
 """
 
 from __future__ import annotations
@@ -24,10 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions import contains_text
-from usagelens.operators.sizing import broadcast_when_small
 from usagelens.schemas import METRICS
 from usagelens.settings import ReportSettings
 
+#: A company's rows meet its bounds in so many groups.
+SALTS = 16
+
 
 def _counts(settings: ReportSettings) -> list[Column]:
     events = F.col("events")
@@ -56,6 +54,17 @@ def week_bounds(days: DataFrame) -> DataFrame:
     )
 
 
+def with_bounds(rows: DataFrame, bounds: DataFrame, *spread: str) -> DataFrame:
+    """Rows with their company's bounds and a ``salt``, which depends on the ``spread`` columns.
+
+    Grouping by ``company``, ``salt`` and those columns needs no further shuffle.
+    """
+    salts = F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS).cast("long"))).join(
+        bounds.withColumn("salt", F.explode(salts)), ["company", "salt"]
+    )
+
+
 def relative_week(date: Column, anchor: Column, last_week: Column) -> Column:
     """Bucket of a date counted in whole weeks from the anchor, capped at the last bucket."""
     natural = (F.floor(F.datediff(date, anchor) / 7) + 1).cast("long")
@@ -67,7 +76,7 @@ def assign_relative_week(rows: DataFrame) -> DataFrame:
     bounds = week_bounds(
         rows.groupBy("company").agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
     )
-    joined = rows.join(broadcast_when_small(bounds), "company")
+    joined = with_bounds(rows, bounds, "username", "timestamp")
     return joined.select(
         "company",
         "username",
@@ -81,9 +90,9 @@ def assign_relative_week(rows: DataFrame) -> DataFrame:
 def user_week_metrics(rows: DataFrame, settings: ReportSettings) -> DataFrame:
     """Per company, week and user: sign-in, confirm and all event counts."""
     days = user_days(rows, settings)
-    dated = days.join(week_bounds(days), "company")
+    dated = with_bounds(days, week_bounds(days), "username")
     week = relative_week(F.col("date"), F.col("anchor"), F.col("last_week")).alias("week")
-    return dated.groupBy("company", week, "username").agg(*[F.sum(m).alias(m) for m in METRICS])
+    return dated.groupBy("company", "salt", week, "username").agg(*[F.sum(m).alias(m) for m in METRICS]).drop("salt")
 
 
 def fill_missing_weeks(user_weeks: DataFrame) -> DataFrame:
@@ -112,7 +121,7 @@ def company_week_totals(user_weeks: DataFrame) -> DataFrame:
 
 def approx_active_users(days: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct users per company and week, merged from HyperLogLog sketches."""
-    dated = days.join(week_bounds(days), "company")
+    dated = with_bounds(days, week_bounds(days), "username")
     week = relative_week(F.col("date"), F.col("anchor"), F.col("last_week")).alias("week")
     return dated.groupBy("company", week).agg(
         F.approx_count_distinct("username", relative_error).alias("active_users")

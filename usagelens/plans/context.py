@@ -22,20 +22,9 @@ from usagelens.operators import engagement as E
 from usagelens.operators import history as H
 from usagelens.operators import usage as U
 from usagelens.operators import weeks as W
-from usagelens.operators.sizing import broadcast_when_small
 from usagelens.settings import ReportSettings, load_settings
 from usagelens.sources.tables import Tables, newest_event_time
 
-# Configuration tables that are broadcast must stay below this many rows.
-MAX_CONFIG_ROWS = 10_000
-
-
-def require_small(df: DataFrame, name: str, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Fail unless a configuration table is small enough to broadcast."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"{name} holds more than {max_rows} rows")
-    return df
-
 
 class ReportContext:
     """Inputs and shared intermediate frames of one report run.
@@ -117,10 +106,10 @@ class ReportContext:
         return self._catalog if self._catalog is not None else self.tables.module_catalog()
 
     def override_rules(self) -> DataFrame:
-        return require_small(self.tables.override_rules(), "override_rules")
+        return self.tables.override_rules()
 
     def champion_routes(self) -> DataFrame:
-        return require_small(self.tables.champion_routes(), "champion_routes")
+        return self.tables.champion_routes()
 
     # ---- activity ---------------------------------------------------------
 
@@ -230,12 +219,12 @@ class ReportContext:
 
     @cached_property
     def active_companies(self) -> DataFrame:
-        """Companies with activity this week, materialised and broadcast once counted."""
-        return broadcast_when_small(self.batch_user_weeks.select("company").distinct())
+        """Companies with activity this week."""
+        return self.batch_user_weeks.select("company").distinct()
 
     @cached_property
     def active_history(self) -> DataFrame:
-        """Stored user-weeks of the companies active this week (a broadcast semi join)."""
+        """Stored user-weeks of the companies active this week."""
         return self.user_history.join(self.active_companies, "company", "left_semi")
 
     @cached_property

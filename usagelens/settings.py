@@ -8,15 +8,12 @@ activity is read, so a bad pattern or bound stops the job early.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-try:
-    import regex as _regex
-except ImportError:
-    import re as _regex
+from pyspark.sql import functions as F
 
 REQUIRED_SETTINGS = (
     "deny_pattern",
@@ -33,27 +30,16 @@ REQUIRED_SETTINGS = (
 PATTERN_SETTINGS = frozenset({"deny_pattern", "champion_pattern"})
 COUNT_SETTINGS = frozenset({"trailing_days", "interest_threshold"})
 
-# Configuration tables are tiny; anything larger is not a settings table.
-MAX_SETTING_ROWS = 10_000
-
-VALIDITY_SCHEMA = T.StructType(
-    [
-        T.StructField("setting_id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("valid", T.BooleanType()),
-    ]
-)
-
 
 class SettingsError(ValueError):
     """A required setting is missing or invalid."""
 
 
 def _is_pattern(value: str) -> bool:
+    """Whether Spark, which will search with the pattern, accepts it."""
     try:
-        _regex.compile(value)
-    except Exception:
+        SparkSession.active().sql("SELECT 'a' RLIKE :pattern", {"pattern": value}).collect()
+    except PySparkException:
         return False
     return True
 
@@ -65,7 +51,7 @@ def _is_count(value: str) -> bool:
 
 def _tier_bounds(value: str) -> tuple[int, int, int] | None:
     parts = [p.strip() for p in value.split(",")]
-    if len(parts) != 3 or not all(p.isascii() and p.lstrip("-").isdigit() for p in parts):
+    if len(parts) != 3 or not all(re.fullmatch(r"-?[0-9]+", p) for p in parts):
         return None
     first, second, third = (int(p) for p in parts)
     if not first < second < third:
@@ -126,29 +112,24 @@ class ReportSettings:
 
 
 def _collect_settings(settings: DataFrame) -> list[tuple[int, str, str]]:
-    rows = settings.select("setting_id", "name", "value").limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
-        raise SettingsError(f"report settings: more than {MAX_SETTING_ROWS} rows")
-    return [(r["setting_id"], r["name"], r["value"]) for r in rows]
+    """The rows of the settings that the reports need; a table may hold others."""
+    needed = settings.select("setting_id", "name", "value").filter(F.col("name").isin(*REQUIRED_SETTINGS))
+    return [(r["setting_id"], r["name"], r["value"]) for r in needed.collect()]
 
 
 def setting_validity(spark: SparkSession, settings: DataFrame) -> DataFrame:
     """One row per setting with a ``valid`` flag; raises if a required one is unusable."""
     rows = _collect_settings(settings)
-    seen: dict[str, int] = {}
-    for _, name, _ in rows:
-        seen[name] = seen.get(name, 0) + 1
-    flagged = [
-        (sid, name, value, is_valid_setting(name, value) and seen[name] == 1)
-        for sid, name, value in rows
-    ]
-    bad = sorted(
-        {name for _, name, _, ok in flagged if not ok and name in REQUIRED_SETTINGS}
-        | {name for name in REQUIRED_SETTINGS if name not in seen}
-    )
+    names = [name for _, name, _ in rows]
+    bad = {name for _, name, value in rows if names.count(name) > 1 or not is_valid_setting(name, value)}
+    bad |= set(REQUIRED_SETTINGS).difference(names)
     if bad:
-        raise SettingsError("report settings missing or invalid: " + ", ".join(bad))
-    return spark.createDataFrame(flagged, VALIDITY_SCHEMA)
+        raise SettingsError("report settings missing or invalid: " + ", ".join(sorted(bad)))
+    # The required settings are all valid here; any other needs a value and a name of its own.
+    given = settings.groupBy("name").agg(F.count("*").alias("times"))
+    return settings.join(given, "name", "left").select(
+        "setting_id", "name", "value", (F.col("value").isNotNull() & (F.coalesce("times", F.lit(1)) == 1)).alias("valid")
+    )
 
 
 def load_settings(settings: DataFrame) -> ReportSettings:

@@ -12,9 +12,8 @@ run, so:
 * a rerun for the same date reads the state before that date and commits a
   new attempt, so weeks never advance twice.
 
-Append-style daily tables are partitioned by report date and written with
-dynamic partition overwrite, so a retry or rerun replaces that date's rows
-instead of doubling them.
+Append-style daily tables are partitioned by report date. A retry or rerun
+replaces that date's folder, also when it has no rows, instead of doubling them.
 
 Layout under the store root::
 
@@ -179,11 +178,8 @@ class ReportStore:
 
         (
             cluster_for_storage(table, df)
-            .withColumn("report_date", F.lit(report_date).cast("date"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report_date")
-            .parquet(self._dated_path(table))
+            .parquet(f"{self._dated_path(table)}/report_date={report_date}")
         )
 
     def read_dated(self, table: str, schema: T.StructType, report_date: str | None = None) -> DataFrame:

@@ -156,7 +156,7 @@ def event_catalog(
 ) -> StreamingQuery:
     """Append every event name that is not yet catalogued, once."""
     names = C.cleanse(stream, settings).select(F.col("events").alias("event_name")).dropDuplicates(["event_name"])
-    new = names.join(F.broadcast(stored.select("event_name")), "event_name", "left_anti")
+    new = names.join(stored.select("event_name"), "event_name", "left_anti")
     writer = new.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _start(writer, sink, trigger)
 
