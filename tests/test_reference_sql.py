@@ -6,10 +6,10 @@ import pytest
 from compare import differences, duckdb_over, spark_rows, sql_rows
 from conftest import data_dir
 
-from usagelens.plans import champion, daily, ingest, insights, streams, weekly
+from usagelens.plans import behaviour, champion, daily, ingest, insights, streams, weekly
 from usagelens.plans.sql import reference_sql
 
-MODULES = (daily, weekly, champion, insights, ingest, streams)
+MODULES = (daily, weekly, champion, insights, ingest, streams, behaviour)
 SQL = reference_sql()
 
 

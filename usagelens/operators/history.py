@@ -7,7 +7,7 @@ by column name that removes only whole-row duplicates, not an upsert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.schemas import CHAMPION_WEEKS, METRICS, TIER_WEEKS
@@ -130,6 +130,26 @@ def company_week_trend(tier_history: DataFrame) -> DataFrame:
     )
 
 
+def falling_companies(tier_weeks: DataFrame) -> DataFrame:
+    """Companies whose events fell in each of their last three weeks, and by how much.
+
+    The window holds one row per week of a company. A missing week is no fall.
+    """
+    weekly = tier_weeks.groupBy("company", "week").agg(F.max("all_events").alias("all_events"))
+    order = Window.partitionBy("company").orderBy("week")
+    earlier = [F.lag("all_events", back).over(order) for back in (1, 2, 3)]
+    last = weekly.filter("company IS NOT NULL AND week IS NOT NULL").select(
+        "company", "week", "all_events",
+        *[events.alias(f"before_{back}") for back, events in enumerate(earlier, 1)],
+        F.lag("week", 3).over(order).alias("since"),
+        F.lead("week").over(order).isNull().alias("latest"),
+    ).filter("latest AND since = week - 3 AND before_3 > before_2 AND before_2 > before_1 AND before_1 > all_events")
+    return last.select(
+        "company", "week", F.col("before_3").alias("previous_events"), "all_events",
+        (F.col("before_3") - F.col("all_events")).alias("decline"),
+    )
+
+
 def route(rows: DataFrame, routes: DataFrame) -> DataFrame:
     """Each row with its report table; rows of unrouted companies are dropped."""
     routed = rows.join(routes.select("company", "target"), "company")

@@ -101,6 +101,11 @@ def tier_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ReportContext(spark, tables_dir).tier_tables
 
 
+def company_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies whose weekly events in the tier tables fell for three weeks running."""
+    return H.falling_companies(ReportContext(spark, tables_dir).tier_tables)
+
+
 def silent_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored companies without activity this week, whose weeks do not advance."""
     ctx = ReportContext(spark, tables_dir)

@@ -103,6 +103,16 @@ SELECT DISTINCT * FROM (
 )
 """
 
+COMPANY_CHURN_RISK = "WITH stored AS (" + TIER_TABLES + """),
+weekly AS (SELECT company, week, max(all_events) AS n FROM stored GROUP BY company, week)
+SELECT d.company, d.week, a.n AS previous_events, d.n AS all_events, a.n - d.n AS decline
+FROM weekly d
+JOIN weekly c ON c.company = d.company AND c.week = d.week - 1 AND c.n > d.n
+JOIN weekly b ON b.company = d.company AND b.week = d.week - 2 AND b.n > c.n
+JOIN weekly a ON a.company = d.company AND a.week = d.week - 3 AND a.n > b.n
+WHERE d.week = (SELECT max(week) FROM weekly m WHERE m.company = d.company)
+"""
+
 SILENT_COMPANIES = with_ctes(*BASE, TRAILING, *SIZES[3:], LAST_WEEK_ROWS) + """
 SELECT company, last_week, all_events_in_week AS last_all_events FROM lastrows
 WHERE company NOT IN (SELECT company FROM recent)
@@ -142,6 +152,7 @@ QUERIES = {
     "continue_company_weeks": CONTINUE_COMPANY_WEEKS,
     "refresh_company_size": REFRESH_COMPANY_SIZE,
     "tier_tables": TIER_TABLES,
+    "company_churn_risk": COMPANY_CHURN_RISK,
     "silent_companies": SILENT_COMPANIES,
     "tier_changes": TIER_CHANGES,
     "history_conflicts": HISTORY_CONFLICTS,
