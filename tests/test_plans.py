@@ -8,7 +8,7 @@ import io
 import pytest
 from conftest import data_dir
 
-from usagelens.plans import champion, daily, insights, weekly
+from usagelens.plans import behaviour, champion, daily, insights, weekly
 from usagelens.plans.context import ReportContext
 
 QUERIES = [
@@ -61,12 +61,20 @@ def test_latest_day_is_read_by_its_bounds(spark):
     assert "LessThan(originalTimestamp" in text and "GreaterThanOrEqual(originalTimestamp" in text
 
 
+def drilldown(spark, folder):
+    return daily.company_usage_drilldown(spark, folder, "acme")
+
+
 ALL_QUERIES = QUERIES + [
     daily.latest_day_activity,
     daily.property_value_counts,
     daily.ranked_top_events,
     daily.event_first_use,
-    daily.company_usage_drilldown,
+    drilldown,
+    behaviour.user_sessions,
+    behaviour.signin_to_confirm,
+    behaviour.stitch_anonymous_activity,
+    weekly.company_churn_risk,
     weekly.assign_relative_week,
     weekly.company_week_totals,
     weekly.tier_changes,

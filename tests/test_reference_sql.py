@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import differences, duckdb_over, spark_rows, sql_rows
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from usagelens.plans import behaviour, champion, daily, ingest, insights, streams, weekly
 from usagelens.plans.sql import reference_sql
@@ -30,8 +31,12 @@ def connection(folder: str):
 
 
 def check(spark, name: str, folder: str) -> None:
-    expected = sql_rows(connection(folder), SQL[name])
-    got = spark_rows(query(name)(spark, folder))
+    sql, choice = SQL[name], {}
+    if "$company" in sql:
+        choice["company"] = daily.company_event_counts(spark, folder).orderBy(F.desc("total"), "company").first()["company"]
+        sql = sql.replace("$company", f"'{choice['company']}'")
+    expected = sql_rows(connection(folder), sql)
+    got = spark_rows(query(name)(spark, folder, **choice))
     problem = differences(got, expected)
     assert problem is None, f"{name}: {problem}"
 

@@ -8,8 +8,9 @@ The quartiles are exact (linear interpolation). Spark's ``percentile``
 aggregate keeps a value -> count map, so its buffer grows with the distinct
 values of a metric, not with the users of a company, and it merges partial
 buffers like any hash aggregate. Per-group values are joined back on
-``(company, week)`` rather than computed with a window, so a huge company-week
-is never sorted into one task.
+``(company, week)`` rather than computed with a window, and the users of a
+company-week are dealt over several salts for it, so a huge company-week never
+lands in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions import quartile_score
+from usagelens.operators.weeks import with_bounds
 
 # Short metric names used in quartile columns, and the score column of each.
 METRIC_NAMES = (
@@ -41,7 +43,7 @@ def group_quartiles(user_weeks: DataFrame) -> DataFrame:
 
 def rfm_scores(user_weeks: DataFrame, quartiles: DataFrame, keep_metrics: bool = False) -> DataFrame:
     """Per user-week: the three 1-4 scores, their digits as text and their sum."""
-    joined = user_weeks.join(quartiles, ["company", "week"])
+    joined = with_bounds(user_weeks, quartiles, "username", on=("company", "week"))
     scores = [
         quartile_score(F.col(metric), F.col(f"{short}_q1"), F.col(f"{short}_q2"), F.col(f"{short}_q3")).alias(name)
         for metric, short, name in METRIC_NAMES
@@ -71,7 +73,7 @@ def select_engaged_users(scored: DataFrame, threshold: int) -> DataFrame:
     everyone tied for the top score stays. Every company-week keeps a row.
     """
     best = scored.groupBy("company", "week").agg(F.max("RFMScore").alias("best"))
-    joined = scored.join(best, ["company", "week"])
+    joined = with_bounds(scored, best, "username", on=("company", "week"))
     kept = joined.filter(F.col("RFMScore") >= F.least(F.lit(threshold).cast("long"), F.col("best")))
     return kept.select(
         "company", "week", "username", "amount_of_signin", "amount_of_submitted", "all_events", "RFMScore"

@@ -151,6 +151,6 @@ def falling_companies(tier_weeks: DataFrame) -> DataFrame:
 
 
 def route(rows: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each row with its report table; rows of unrouted companies are dropped."""
-    routed = rows.join(routes.select("company", "target"), "company")
+    """Each row with its report table, ``target``, which is null for companies without a route."""
+    routed = rows.join(routes.select("company", "target"), "company", "left")
     return routed.select("target", *CHAMPION_WEEKS.fieldNames())

@@ -46,7 +46,7 @@ def user_days(rows: DataFrame, settings: ReportSettings) -> DataFrame:
 def week_bounds(days: DataFrame) -> DataFrame:
     """Per company: the date week 1 starts on and the number of its last week."""
     bounds = days.groupBy("company").agg(F.min("first_ts").alias("lo"), F.max("last_ts").alias("hi"))
-    elapsed_days = F.timestamp_diff("DAY", F.col("lo"), F.col("hi"))
+    elapsed_days = F.extract(F.lit("DAY"), F.col("hi") - F.col("lo"))  # whole 24 hours in any session time zone
     return bounds.select(
         "company",
         F.to_date("lo").alias("anchor"),
@@ -54,14 +54,15 @@ def week_bounds(days: DataFrame) -> DataFrame:
     )
 
 
-def with_bounds(rows: DataFrame, bounds: DataFrame, *spread: str) -> DataFrame:
-    """Rows with their company's bounds and a ``salt``, which depends on the ``spread`` columns.
+def with_bounds(rows: DataFrame, bounds: DataFrame, *spread: str, on: tuple[str, ...] = ("company",)) -> DataFrame:
+    """Rows with the values of their group and a ``salt``, which depends on the ``spread`` columns.
 
-    Grouping by ``company``, ``salt`` and those columns needs no further shuffle.
+    ``bounds`` has one row per group, that is, per value of the ``on`` columns. Grouping
+    by them, ``salt`` and the ``spread`` columns needs no further shuffle.
     """
     salts = F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS).cast("long"))).join(
-        bounds.withColumn("salt", F.explode(salts)), ["company", "salt"]
+        bounds.withColumn("salt", F.explode(salts)), [*on, "salt"]
     )
 
 

@@ -24,7 +24,7 @@ from usagelens.operators import weeks as W
 from usagelens.plans.context import ReportContext
 from usagelens.plans.weekly import replay_schedule, run_start
 from usagelens.settings import ReportSettings
-from usagelens.sources.store import ReportStore, store_root
+from usagelens.sources.store import SEED_RUN, ReportStore, store_root
 
 CHAMPION_JOB = "weekly_champion"
 
@@ -94,8 +94,11 @@ def carry_forward_inactive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_champion_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged champion history with the report table of each company."""
-    return ReportContext(spark, tables_dir).champion_tables
+    """Store the merged champion history as one table per report table; return the stored rows."""
+    ctx = ReportContext(spark, tables_dir)
+    store = ReportStore(spark, store_root(spark, "champion-tables"))
+    _store_champion_tables(ctx, store, ctx.run_date or SEED_RUN)
+    return stored_champion_tables(store)
 
 
 def champion_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,6 +137,13 @@ def stored_champion_history(store: ReportStore, version) -> DataFrame:
     return routed.select(*schemas.CHAMPION_WEEKS.fieldNames())
 
 
+def _store_champion_tables(ctx: ReportContext, store: ReportStore, run: str, *, commit: bool = True) -> None:
+    """One folder per report table, and one for companies without a route, so that a later route finds their weeks."""
+    store.write_run(
+        CHAMPION_JOB, run, {"champion_weeks": ctx.champion_tables}, partition_by={"champion_weeks": "target"}, commit=commit
+    )
+
+
 def run_champion_job(
     spark: SparkSession,
     tables_dir: str,
@@ -160,20 +170,15 @@ def run_champion_job(
     elif not inherit:
         ctx.use_history(champion=store.empty(schemas.CHAMPION_WEEKS))
     try:
-        store.write_run(
-            CHAMPION_JOB,
-            run,
-            {"champion_weeks": ctx.champion_tables},
-            partition_by={"champion_weeks": "target"},
-            commit=commit,
-        )
+        _store_champion_tables(ctx, store, run, commit=commit)
     finally:
         ctx.release()
     return run
 
 
 def stored_champion_tables(store: ReportStore) -> DataFrame:
-    return store.read_as_of(CHAMPION_JOB, "champion_weeks", schemas.ROUTED_CHAMPION_WEEKS)
+    """The latest weeks of the companies that have a report table."""
+    return store.read_as_of(CHAMPION_JOB, "champion_weeks", schemas.ROUTED_CHAMPION_WEEKS).filter("target IS NOT NULL")
 
 
 def weekly_champion_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -295,7 +295,7 @@ class ReportContext:
 
     @cached_property
     def champion_tables(self) -> DataFrame:
-        """Stored champion weeks plus this run's, routed to their report tables."""
+        """Stored champion weeks plus this run's, each with its report table if it has one."""
         stored = self.champion_history.select(*schemas.CHAMPION_WEEKS.fieldNames())
         merged = H.merge_history(stored, self.continued_champion_weeks.unionByName(self.silent_champions))
         return H.route(merged, self.champion_routes())

@@ -30,10 +30,6 @@ from usagelens.sources.tables import Tables
 DAILY_JOB = "daily"
 DAILY_TABLES = ("daily", "top_event", "p_values", "modules", "non_click_event")
 
-# The company the drill-down query reports on: the kiosk account's company,
-# which is present in every copy of the log.
-DRILLDOWN_COMPANY = "harborline"
-
 
 def scan_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four report columns of the raw log, checked against the declared schema."""
@@ -99,7 +95,7 @@ def unused_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.unused_events(ctx.company_event_counts, ctx.catalog)
 
 
-def company_usage_drilldown(spark: SparkSession, tables_dir: str, company: str = DRILLDOWN_COMPANY) -> DataFrame:
+def company_usage_drilldown(spark: SparkSession, tables_dir: str, company: str) -> DataFrame:
     """One company's count of every catalogued event, zero for never used."""
     ctx = ReportContext(spark, tables_dir)
     return U.company_usage(ctx.company_event_counts, ctx.catalog, company)

@@ -51,11 +51,12 @@ UPDATE_EVENT_CATALOG = with_ctes(*BASE, CATALOG) + "SELECT event_name FROM catal
 
 UNUSED_EVENTS = with_ctes(*BASE, COUNTS, CATALOG, UNUSED) + "SELECT non_click_event, company FROM unused"
 
+# $company stands for the company asked about.
 COMPANY_USAGE_DRILLDOWN = with_ctes(*BASE, COUNTS, CATALOG) + """
 SELECT n.event_name, CAST(coalesce(c.total, 0) AS BIGINT) AS total, coalesce(c.total, 0) > 0 AS used
 FROM (SELECT event_name FROM catalog
-      UNION SELECT event_name FROM counts WHERE company = 'harborline') n
-LEFT JOIN (SELECT event_name, total FROM counts WHERE company = 'harborline') c ON c.event_name = n.event_name
+      UNION SELECT event_name FROM counts WHERE company = $company) n
+LEFT JOIN (SELECT event_name, total FROM counts WHERE company = $company) c ON c.event_name = n.event_name
 """
 
 EVENT_FIRST_USE = with_ctes(*BASE) + """
