@@ -1,4 +1,4 @@
-"""Shared Spark session and test-data locations."""
+"""Shared Spark session and stored tables."""
 
 from __future__ import annotations
 
@@ -32,17 +32,6 @@ def spark():
     yield session
 
 
-def data_dir(name: str) -> str:
-    """A folder of stored tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = os.path.join(root, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"{path} does not exist")
-    return path
-
-
 @pytest.fixture
 def tables_dir(tmp_path):
     """Write small invented tables to a folder, as ``<name>.parquet`` files."""

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from locations import data_dir
 
 from usagelens.plans import behaviour, champion, daily, insights, weekly
 from usagelens.plans.context import ReportContext

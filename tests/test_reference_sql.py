@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import differences, duckdb_over, spark_rows, sql_rows
-from conftest import data_dir
+from locations import data_dir
 from pyspark.sql import functions as F
 
 from usagelens.plans import behaviour, champion, daily, ingest, insights, streams, weekly
