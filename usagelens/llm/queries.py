@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm import (
+    collocations,
     decontamination,
     language_id,
     near_duplicates,
+    ngram_scores,
     quality_rules,
     sentence_pieces,
     sharding,
+    token_alignment,
     token_counts,
     token_files,
     toxicity,
@@ -32,6 +35,7 @@ END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 512
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
+NGRAM_FOLDS, NGRAM_HELD_OUT = 7, 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -126,3 +130,33 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains."""
     return decontamination.find_test_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def score_with_ngram_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under an n-gram model, and under counts of single words."""
+    docs = table(spark, folder, "documents")
+    model = ngram_scores.train_ngram_model(docs.filter(~held_out(NGRAM_FOLDS, NGRAM_HELD_OUT)))
+    return ngram_scores.score_texts(docs, model).select(
+        "doc_id",
+        held_out(NGRAM_FOLDS, NGRAM_HELD_OUT).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how its byte-level and SentencePiece tokens line up, and how common their pairs are."""
+    aligned = token_alignment.align_tokens(
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    return aligned.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def mine_document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the phrases that hold together best, with their counts and score."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import xxhash
@@ -17,7 +18,7 @@ _REMEMBERED_WORDS = 400_000
 class _WordNumbers(dict):
     """Word to number; forgets everything when full, so that a worker's memory stays bounded."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         number = self[word] = xxhash.xxh3_64_intdigest(word)
@@ -33,6 +34,18 @@ def word_numbers(text: str | None) -> np.ndarray:
     return np.fromiter(map(_NUMBERS.__getitem__, words), np.uint64, len(words))
 
 
+def token_numbers(tokens: Iterable[bytes], count: int = -1) -> np.ndarray:
+    """One number per token, in order; ``count`` is how many there are, if known."""
+    return np.fromiter(map(_NUMBERS.__getitem__, tokens), np.uint64, count)
+
+
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Spreads what numbers differ in over all of their bits; no two numbers become one."""
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * _MIX
+    numbers = (numbers ^ (numbers >> np.uint64(29))) * _MIX
+    return numbers ^ (numbers >> np.uint64(32))
+
+
 def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """One number per run of ``size`` words, in order.
 
