@@ -24,10 +24,16 @@ def company_event_counts(cleansed: DataFrame) -> DataFrame:
     return counts.select("company", F.col("events").alias("event_name"), "total")
 
 
-def top_events(latest_rows: DataFrame) -> DataFrame:
-    """Latest-day counts per company and event, every pair with a count (no limit)."""
-    counts = event_counts(latest_rows.filter(F.col("company").isNotNull()))
-    return counts.select(F.col("events").alias("event_name"), "total", "company")
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """Adds up counts per company and event that come from different rows."""
+    return counts.groupBy("company", "events").agg(F.sum("total").alias("total"), F.max("last_day").alias("last_day"))
+
+
+def top_events(latest_rows: DataFrame, *by: str) -> DataFrame:
+    """Latest-day counts per company and event, every pair with a count (no limit). ``by`` splits them further."""
+    rows = latest_rows.filter(F.col("company").isNotNull())
+    counts = rows.groupBy(*by, "company", "events").agg(F.count(F.lit(1)).alias("total"))
+    return counts.select(*by, F.col("events").alias("event_name"), "total", "company")
 
 
 def event_totals(counts: DataFrame) -> DataFrame:
@@ -35,13 +41,13 @@ def event_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy(F.col("events").alias("event_name")).agg(F.sum("total").alias("total"))
 
 
-def property_value_counts(latest_rows: DataFrame) -> DataFrame:
-    """Latest-day counts of cleaned property values per company (null already shown as text)."""
+def property_value_counts(latest_rows: DataFrame, *by: str) -> DataFrame:
+    """Latest-day counts of cleaned property values per company (null already shown as text). ``by`` splits them further."""
     rows = latest_rows.filter(F.col("company").isNotNull())
     return (
-        rows.groupBy("company", clean_property(F.col("properties_value")).alias("p_value"))
+        rows.groupBy(*by, "company", clean_property(F.col("properties_value")).alias("p_value"))
         .agg(F.count(F.lit(1)).alias("total"))
-        .select("p_value", "total", "company")
+        .select(*by, "p_value", "total", "company")
     )
 
 
@@ -73,6 +79,41 @@ def unused_events(company_counts: DataFrame, catalog: DataFrame) -> DataFrame:
     return unused.select(F.col("event_name").alias("non_click_event"), "company")
 
 
+def companies_in_common(used: DataFrame) -> DataFrame:
+    """A sparse matrix of events: for ``f`` and ``e`` the ``share`` of the companies using f that also use e.
+
+    ``used`` has one row per company and event. Each company adds the pairs of its own
+    events; the pairs are counted before they are shuffled, so the exchange
+    carries pairs of events, however many companies there are.
+    """
+    own = used.groupBy("company").agg(F.collect_list("event").alias("events"))
+    pairs = own.select(F.explode("events").alias("f"), "events").select("f", F.explode("events").alias("e"))
+    together = pairs.groupBy("f", "e").agg(F.count(F.lit(1)).alias("both"))
+    users = together.filter("f = e").select("f", F.col("both").alias("users"))
+    return together.join(users, "f").select("f", "e", (F.col("both") / F.col("users")).alias("share"))
+
+
+def suggested_events(company_counts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`unused_events` with a score: the mean share over all events that the company uses.
+
+    The share says how many of the companies that use one of its events also use the unused one.
+    An event that nobody uses scores 0.
+    """
+    used = company_counts.select("company", F.col("event_name").alias("event"))
+    shares = companies_in_common(used)
+    total = (
+        used.withColumnRenamed("event", "f").join(shares, "f")
+        .groupBy("company", F.col("e").alias("non_click_event")).agg(F.sum("share").alias("fit"))
+    )
+    events = used.groupBy("company").agg(F.count(F.lit(1)).alias("events"))
+    return (
+        unused_events(company_counts, catalog)
+        .join(total, ["company", "non_click_event"], "left")
+        .join(events, "company")
+        .select("company", "non_click_event", (F.coalesce("fit", F.lit(0.0)) / F.col("events")).alias("score"))
+    )
+
+
 def company_usage(company_counts: DataFrame, catalog: DataFrame, company: str) -> DataFrame:
     """Every catalogued or fired event of one company with its count (0 if never used)."""
     own = company_counts.filter(F.col("company") == F.lit(company)).select("event_name", "total")

@@ -154,12 +154,13 @@ def run_champion_job(
     settings: ReportSettings | None = None,
     inherit: bool = True,
     commit: bool = True,
+    activity: str | None = None,
 ) -> str | None:
     """Build and store one run of the champion report; returns its run date."""
     latest = store.latest_run(CHAMPION_JOB)
     ctx = ReportContext(
         spark, tables_dir, end=end, settings=settings, window_end=window_end,
-        newest_hint=run_start(latest), cache=True,
+        newest_hint=run_start(latest), activity=activity, cache=True,
     )
     run = ctx.run_date
     if run is None:

@@ -33,7 +33,8 @@ class ReportContext:
     by then, for replays; the ``*_history`` arguments replace the stored tables
     with the state a previous run left. ``window_end`` (the newest event before
     ``end``) and ``settings`` may be passed in when already known, and
-    ``newest_hint`` bounds the search for the newest event. With ``cache`` the
+    ``newest_hint`` bounds the search for the newest event. ``activity`` is the path of
+    an activity log to read in place of the raw one. With ``cache`` the
     frames several outputs share are kept in memory until :meth:`release`.
     """
 
@@ -50,6 +51,7 @@ class ReportContext:
         catalog: DataFrame | None = None,
         window_end: dt.datetime | None = None,
         newest_hint: dt.datetime | None = None,
+        activity: str | None = None,
         cache: bool = False,
     ):
         self.spark = spark
@@ -59,7 +61,7 @@ class ReportContext:
         # Values known up front fill the cached properties that would compute them.
         if window_end is not None:
             self.__dict__["window_end"] = window_end
-        self.tables = Tables(spark, tables_dir)
+        self.tables = Tables(spark, tables_dir, activity)
         self.end = end
         if settings is not None:
             self.__dict__["settings"] = settings
@@ -68,7 +70,7 @@ class ReportContext:
         self._champion_history = champion_history
         self._catalog = catalog
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame) -> DataFrame:
         """Keep a frame that several outputs reuse in memory, when this run caches."""
         if not self.cache:
             return df
@@ -134,7 +136,7 @@ class ReportContext:
         counts = rows.groupBy("company", "events").agg(
             F.count(F.lit(1)).alias("total"), F.max("day").alias("last_day")
         )
-        return self._keep(counts)
+        return self.keep(counts)
 
     @cached_property
     def company_event_counts(self) -> DataFrame:
@@ -143,7 +145,20 @@ class ReportContext:
 
     @cached_property
     def latest_day(self) -> str | None:
-        return self.event_counts.agg(F.max("last_day")).first()[0]
+        """The newest day with a cleansed row.
+
+        Looks at the newest day of the raw log first, and goes back only while
+        cleansing leaves nothing of a day. Counts that are at hand say it at once.
+        """
+        if "event_counts" in self.__dict__:
+            return self.event_counts.agg(F.max("last_day")).first()[0]
+        newest = self.window_end
+        while newest is not None:
+            start, end = C.day_bounds(newest.date().isoformat())
+            if not self.cleansed(start, end).isEmpty():
+                return newest.date().isoformat()
+            newest = newest_event_time(self.spark, self.tables.activity_path, start)
+        return None
 
     @cached_property
     def latest_rows(self) -> DataFrame:
@@ -170,6 +185,10 @@ class ReportContext:
         if champion is not None:
             self._champion_history = champion
 
+    def use_event_counts(self, counts: DataFrame) -> None:
+        """Take the whole log's counts from here (columns as in ``event_counts``) in place of counting it."""
+        self.__dict__["event_counts"] = self.keep(counts)
+
     def use_catalog(self, stored: DataFrame) -> None:
         """Extend this stored catalogue instead of the table's (before ``catalog`` is used)."""
         self._catalog = stored
@@ -207,7 +226,7 @@ class ReportContext:
     @cached_property
     def batch_user_weeks(self) -> DataFrame:
         """User-week rows of the trailing window, filler weeks included."""
-        return self._keep(W.fill_missing_weeks(W.user_week_metrics(self.trailing, self.settings)))
+        return self.keep(W.fill_missing_weeks(W.user_week_metrics(self.trailing, self.settings)))
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -215,7 +234,7 @@ class ReportContext:
 
     @cached_property
     def sizes(self) -> DataFrame:
-        return self._keep(CO.company_sizes(self.roster, self.settings.tier_bounds))
+        return self.keep(CO.company_sizes(self.roster, self.settings.tier_bounds))
 
     @cached_property
     def active_companies(self) -> DataFrame:
@@ -236,7 +255,7 @@ class ReportContext:
     def active_sizes(self) -> DataFrame:
         """Head count and tier of the active companies, from their own roster rows only."""
         roster = CO.merge_roster(self.active_history, self.batch_user_weeks)
-        return self._keep(CO.company_sizes(roster, self.settings.tier_bounds))
+        return self.keep(CO.company_sizes(roster, self.settings.tier_bounds))
 
     @cached_property
     def sized_batch(self) -> DataFrame:
@@ -271,7 +290,7 @@ class ReportContext:
 
     @cached_property
     def champion_user_weeks(self) -> DataFrame:
-        return self._keep(W.fill_missing_weeks(W.user_week_metrics(self.champions, self.settings)))
+        return self.keep(W.fill_missing_weeks(W.user_week_metrics(self.champions, self.settings)))
 
     @cached_property
     def champion_overrides(self) -> DataFrame:

@@ -1,12 +1,12 @@
 """The daily usage report and its parts.
 
 What did each company use on the latest day, and which catalogued events has
-it never used? The job cleanses the whole log once, counts events per company
-in one hash aggregate, reads only the latest day's rows back from the scan
+it never used? The job keeps the counts of all events per company, and adds only the
+rows received since its last run. It reads the latest day's rows from the scan
 (the day bound is pushed into Parquet), and writes five tables:
 
 * ``daily``, ``top_event`` and ``p_values`` are appended under the report date;
-  a rerun for that date replaces them (dynamic partition overwrite);
+  a rerun for that date replaces them;
 * ``modules`` (the event catalogue) and ``non_click_event`` are replaced as one
   committed version dated by the run, and the catalogue is read from the
   version before that date, so a rerun never feeds on its own output.
@@ -17,13 +17,17 @@ the stored tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens import schemas
 from usagelens.functions import company_key
+from usagelens.operators import cleanse as C
 from usagelens.operators import usage as U
 from usagelens.plans.context import ReportContext
+from usagelens.settings import ReportSettings
 from usagelens.sources.store import ReportStore, store_root
 from usagelens.sources.tables import Tables
 
@@ -138,13 +142,51 @@ def prior_catalog(store: ReportStore, tables: Tables, report_date: str) -> DataF
     return store.read_version(DAILY_JOB, "modules", version, schemas.EVENT_CATALOG)
 
 
-def run_daily_job(spark: SparkSession, tables_dir: str, store: ReportStore, *, only=None) -> str | None:
+def counting_rules(settings: ReportSettings, clean: bool) -> str:
+    """What decides how rows are counted: some settings, and whether the log is free of redeliveries.
+
+    Counts made by other rules can't be extended.
+    """
+    return repr((settings.deny_exact, settings.deny_pattern, settings.event_default, clean))
+
+
+def extend_event_counts(ctx: ReportContext, store: ReportStore) -> dict[str, DataFrame]:
+    """Bring the stored event counts up to date, and let ``ctx`` use them; returns what to store for the next run.
+
+    Stored are the counts of all rows received before the newest day of receipt, which is
+    still filling. A run reads the rows received since then and adds them. Without stored
+    counts, or after a change of the rules, it counts the whole log.
+    """
+    rules, version = counting_rules(ctx.settings, ctx.tables.has_other_activity), store.latest_run(DAILY_JOB)
+    counted = store.read_version(DAILY_JOB, "counted", version, schemas.COUNTED).first() if version else None
+    since = counted.received_before if counted and counted.rules == rules else None
+    known = store.read_version(DAILY_JOB, "event_counts", version, schemas.EVENT_COUNTS) if since else store.empty(schemas.EVENT_COUNTS)
+
+    raw = ctx.tables.activity(received_from=since, extra=("receivedAt",))
+    newest = raw.agg(F.max("receivedAt")).first()[0]
+    before = dt.datetime.combine(newest.date(), dt.time()) if newest else since or dt.datetime.min
+    closed = F.col("receivedAt") < F.lit(before)
+    added = ctx.keep(
+        C.cleanse(raw, ctx.settings, keep=("receivedAt",))
+        .groupBy("company", "events", closed.alias("closed"))
+        .agg(F.count(F.lit(1)).alias("total"), F.max("day").alias("last_day"))
+    )
+    known = ctx.keep(U.summed_counts(known.unionByName(added.filter("closed").drop("closed"))))
+    ctx.use_event_counts(U.summed_counts(known.unionByName(added.filter("NOT closed").drop("closed"))))
+    return {"event_counts": known, "counted": ctx.spark.createDataFrame([(before, rules)], schemas.COUNTED)}
+
+
+def run_daily_job(
+    spark: SparkSession, tables_dir: str, store: ReportStore, *, only=None, activity: str | None = None
+) -> str | None:
     """Build and store the daily tables; returns the report date.
 
     ``only`` names a subset of the five tables to write (the replaced ones are
     committed only when both are written), for resuming a partial run.
+    ``activity`` is the path of another activity log to read.
     """
-    ctx = ReportContext(spark, tables_dir, cache=True)
+    ctx = ReportContext(spark, tables_dir, activity=activity, cache=True)
+    counts = extend_event_counts(ctx, store)
     report_date = ctx.latest_day
     if report_date is None:
         ctx.release()
@@ -158,7 +200,7 @@ def run_daily_job(spark: SparkSession, tables_dir: str, store: ReportStore, *, o
                 store.write_dated(name, outputs[name], report_date)
         replaced = {n: outputs[n] for n in ("modules", "non_click_event") if n in wanted}
         if replaced:
-            store.write_run(DAILY_JOB, report_date, replaced, commit=len(replaced) == 2)
+            store.write_run(DAILY_JOB, report_date, replaced | counts, commit=len(replaced) == 2)
     finally:
         ctx.release()
     return report_date
@@ -180,3 +222,88 @@ def stored_top_events(spark: SparkSession, tables_dir: str, store: ReportStore)
     return store.read_dated("top_event", schemas.TOP_EVENTS).select(
         "report_date", "event_name", "total", "company"
     )
+
+
+# ---- past days ------------------------------------------------------------------
+
+
+def dated_outputs(rows: DataFrame) -> dict[str, DataFrame]:
+    """The three dated tables for the days of ``rows``: cleansed rows with their ``report_date``."""
+    named = rows.filter(F.col("company").isNotNull())
+    daily = rows.withColumnsRenamed({"day": "originalTimestamp", "company": "group"})
+    return {
+        "daily": daily.select("report_date", *schemas.DAILY.fieldNames()),
+        "top_event": U.top_events(named, "report_date"),
+        "p_values": U.property_value_counts(named, "report_date"),
+    }
+
+
+def dated_rows(ctx: ReportContext, start: dt.datetime | None = None, end: dt.datetime | None = None, keep=()) -> DataFrame:
+    """Cleansed rows as the daily report shows them, each with the ``report_date`` that it belongs to."""
+    rows = C.show_missing_properties(ctx.cleansed(start, end, keep=keep), ctx.settings)
+    return rows.withColumn("report_date", F.to_date("timestamp"))
+
+
+def _dates(rows: DataFrame) -> list[str]:
+    """The distinct report dates, in order: one short string per day reaches the driver."""
+    return sorted(row.report_date.isoformat() for row in rows.select("report_date").distinct().collect())
+
+
+def backfill_daily_reports(spark: SparkSession, tables_dir: str, store: ReportStore | None = None) -> DataFrame:
+    """Make the daily report of every day in the log; returns the stored property counts of all of them.
+
+    A day's tables only depend on its own rows, so one pass over the log writes
+    each table for all days. The event counts, the catalogue and the unused events are then
+    stored as the last day's run leaves them, and the next daily run goes on from there.
+    """
+    store = store or ReportStore(spark, store_root(spark, "daily-replay"))
+    ctx = ReportContext(spark, tables_dir, cache=True)
+    rows = dated_rows(ctx)
+    if dates := _dates(rows):
+        for name, table in dated_outputs(rows).items():
+            store.write_dates(name, table, dates)
+        try:
+            counts = extend_event_counts(ctx, store)
+            ctx.use_catalog(prior_catalog(store, ctx.tables, dates[0]))
+            unused = U.unused_events(ctx.company_event_counts, ctx.catalog)
+            store.write_run(DAILY_JOB, dates[-1], {"modules": ctx.catalog, "non_click_event": unused} | counts)
+        finally:
+            ctx.release()
+    return store.read_dated("p_values", schemas.PROPERTY_VALUES).select("report_date", "company", "p_value", "total")
+
+
+def restate_late_days(
+    spark: SparkSession, tables_dir: str, store: ReportStore | None = None, received_from: dt.datetime | None = None
+) -> DataFrame:
+    """Correct the daily tables of days for which rows arrived after midnight; returns the counts that changed.
+
+    Each row has the count that the report of ``report_date`` gave and the full one. Only days
+    with a late row are written again. ``received_from`` is when this last ran: then only days with
+    late rows since then are looked at. Without a store, a new one first gets the reports as they were made.
+    """
+    ctx = ReportContext(spark, tables_dir)
+    late = F.col("receivedAt") >= F.date_add("report_date", 1).cast("timestamp_ntz")
+    if store is None:
+        store = ReportStore(spark, store_root(spark, "restated"))
+        in_time = dated_rows(ctx, keep=("receivedAt",)).filter(~late)
+        for name, table in dated_outputs(in_time).items():
+            store.write_dates(name, table, _dates(in_time))
+    arrived = C.cleanse(ctx.tables.activity(received_from=received_from, extra=("receivedAt",)), ctx.settings, keep=("receivedAt",))
+    dates = _dates(arrived.withColumn("report_date", F.to_date("timestamp")).filter(late))
+    first, last = (C.day_bounds(dates[0])[0], C.day_bounds(dates[-1])[1]) if dates else (dt.datetime.max, None)
+    rows = dated_rows(ctx, first, last, keep=("receivedAt",)).filter(F.col("report_date").isin([dt.date.fromisoformat(day) for day in dates]))
+    if dates:
+        for name, table in dated_outputs(rows).items():
+            store.write_dates(name, table, dates)
+    return (
+        rows.filter(F.col("company").isNotNull())
+        .groupBy("report_date", "company", F.col("events").alias("event_name"))
+        .agg(F.count_if(~late).alias("reported_total"), F.count(F.lit(1)).alias("total"))
+        .filter("total > reported_total")
+    )
+
+
+def suggest_unused_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event that a company has never used, scored by how many companies with the same habits use it."""
+    ctx = ReportContext(spark, tables_dir)
+    return U.suggested_events(ctx.company_event_counts, ctx.catalog)

@@ -70,6 +70,32 @@ SELECT username, "timestamp", day AS originalTimestamp, events, properties_value
 FROM latest
 """
 
+BACKFILL_DAILY_REPORTS = with_ctes(*BASE) + r"""
+SELECT CAST("timestamp" AS DATE) AS report_date, company,
+       regexp_replace(coalesce(properties_value, property_default), '[^\x{0E00}-\x{0E7F}a-zA-Z]', '', 'g') AS p_value,
+       count(*) AS total
+FROM cleansed CROSS JOIN settings WHERE company IS NOT NULL GROUP BY ALL
+"""
+
+RESTATE_LATE_DAYS = with_ctes(*BASE) + """
+SELECT CAST("timestamp" AS DATE) AS report_date, company, events AS event_name,
+       count(*) FILTER (WHERE received < CAST("timestamp" AS DATE) + INTERVAL 1 DAY) AS reported_total, count(*) AS total
+FROM cleansed WHERE company IS NOT NULL GROUP BY ALL
+HAVING count(*) FILTER (WHERE received >= CAST("timestamp" AS DATE) + INTERVAL 1 DAY) > 0
+"""
+
+SUGGEST_UNUSED_EVENTS = with_ctes(*BASE, COUNTS, CATALOG, UNUSED, """users AS (SELECT event_name, count(*) AS users FROM counts GROUP BY event_name),
+shares AS (
+  SELECT a.event_name AS f, b.event_name AS e, count(*) / any_value(u.users) AS share
+  FROM counts a JOIN counts b ON a.company = b.company JOIN users u ON u.event_name = a.event_name
+  GROUP BY a.event_name, b.event_name
+)""") + """
+SELECT n.company, n.non_click_event, avg(coalesce(s.share, 0)) AS score
+FROM unused n JOIN counts c ON c.company = n.company
+LEFT JOIN shares s ON s.f = c.event_name AND s.e = n.non_click_event
+GROUP BY n.company, n.non_click_event
+"""
+
 QUERIES = {
     "scan_activity": SCAN_ACTIVITY,
     "cleanse_activity": CLEANSE_ACTIVITY,
@@ -86,6 +112,9 @@ QUERIES = {
     "company_usage_drilldown": COMPANY_USAGE_DRILLDOWN,
     "event_first_use": EVENT_FIRST_USE,
     "daily_report": DAILY_REPORT,
+    "backfill_daily_reports": BACKFILL_DAILY_REPORTS,
+    "restate_late_days": RESTATE_LATE_DAYS,
+    "suggest_unused_events": SUGGEST_UNUSED_EVENTS,
     "streaming_company_event_counts": COMPANY_EVENT_COUNTS,
     "streaming_event_catalog": UPDATE_EVENT_CATALOG,
 }

@@ -52,7 +52,7 @@ def streaming_daily_top_events(spark: SparkSession, tables_dir: str) -> DataFram
     root = store_root(spark, "stream-daily")
     stream = S.read_activity_stream(spark, activity_source(tables_dir))
     _run(S.daily_top_events(stream, ctx.settings, f"{root}/counts", f"{root}/checkpoint"))
-    return S.latest_counts(spark, f"{root}/counts", ["day", "company", "event_name"])
+    return S.latest_counts(spark, f"{root}/counts", ["day", "company", "event_name"], ("counted_on",))
 
 
 def streaming_event_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

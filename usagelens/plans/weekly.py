@@ -141,6 +141,7 @@ def run_weekly_company_job(
     settings: ReportSettings | None = None,
     inherit: bool = True,
     commit: bool = True,
+    activity: str | None = None,
 ) -> str | None:
     """Build and store one run of the weekly company report; returns its run date.
 
@@ -151,7 +152,7 @@ def run_weekly_company_job(
     latest = store.latest_run(WEEKLY_JOB)
     ctx = ReportContext(
         spark, tables_dir, end=end, settings=settings, window_end=window_end,
-        newest_hint=run_start(latest), cache=True,
+        newest_hint=run_start(latest), activity=activity, cache=True,
     )
     if ctx.run_date is None:
         return None

@@ -91,6 +91,9 @@ DAILY = _struct(
 )
 TOP_EVENTS = _struct(("event_name", S), ("total", L), ("company", S))
 PROPERTY_VALUES = _struct(("p_value", S), ("total", L), ("company", S))
+#: Events counted so far, and up to which receipt and by which rules.
+EVENT_COUNTS = _struct(("company", S), ("events", S), ("total", L), ("last_day", S))
+COUNTED = _struct(("received_before", NTZ), ("rules", S))
 UNUSED_EVENTS = _struct(("non_click_event", S), ("company", S))
 
 # The raw log after ingestion: same columns, instants as UTC wall clock.

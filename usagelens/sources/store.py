@@ -13,13 +13,15 @@ run, so:
   new attempt, so weeks never advance twice.
 
 Append-style daily tables are partitioned by report date. A retry or rerun
-replaces that date's folder, also when it has no rows, instead of doubling them.
+replaces what the date held, also when it has no rows, instead of doubling it, and a
+failed one leaves the old rows readable.
 
 Layout under the store root::
 
     versions/<job>/_runs/                      manifest: run, attempt, committed_at
     versions/<job>/run=<date>/<attempt>/<table>/
-    dated/<table>/report_date=<date>/          dated append tables
+    dated/<table>/_dates/                      manifest: report_date, attempt, committed_at
+    dated/<table>/attempt=<id>/report_date=<date>/
 """
 
 from __future__ import annotations
@@ -44,6 +46,14 @@ _MANIFEST = T.StructType(
     ]
 )
 
+_DATES = T.StructType(
+    [
+        T.StructField("report_date", T.DateType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+    ]
+)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
@@ -79,9 +89,10 @@ class ReportStore:
     def _table_path(self, job: str, run: str, attempt: str, table: str) -> str:
         return f"{self.root}/versions/{job}/run={run}/{attempt}/{table}"
 
-    def _read_parquet(self, path: str) -> DataFrame | None:
+    def _read_parquet(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A stored table, or None if there is none. A schema also fixes the types of values in folder names."""
         try:
-            return self.spark.read.parquet(path)
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
@@ -115,10 +126,12 @@ class ReportStore:
 
     def read_version(self, job: str, table: str, version, schema: T.StructType) -> DataFrame:
         run, attempt = version
-        df = self._read_parquet(self._table_path(job, run, attempt, table))
-        if df is None:
-            return self.empty(schema)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df = self._read_parquet(self._table_path(job, run, attempt, table), schema)
+        return self.empty(schema) if df is None else df.select(*schema.fieldNames())
+
+    def version_path(self, job: str, table: str, version) -> str:
+        """Where a table of a version is stored, for readers that need its folder."""
+        return self._table_path(job, *version, table)
 
     def read_as_of(
         self,
@@ -172,22 +185,38 @@ class ReportStore:
     def _dated_path(self, table: str) -> str:
         return f"{self.root}/dated/{table}"
 
-    def write_dated(self, table: str, df: DataFrame, report_date: str) -> None:
-        """Store a day's rows under ``report_date``; a rewrite of that date replaces it."""
-        from usagelens.operators.presentation import cluster_for_storage
+    def write_dates(self, table: str, df: DataFrame, dates: list[str]) -> None:
+        """Store rows under their ``report_date`` (a date), in the place of all that ``dates`` held.
+
+        The rows go to a new attempt folder, and one manifest file then switches all
+        dates over to it. Until then, and after a failed write, readers get the old rows.
+        """
+        from usagelens.operators.presentation import STORAGE_KEYS
 
+        attempt = uuid.uuid4().hex
         (
-            cluster_for_storage(table, df)
-            .write.mode("overwrite")
-            .parquet(f"{self._dated_path(table)}/report_date={report_date}")
+            df.hint("rebalance", "report_date")
+            .sortWithinPartitions("report_date", *STORAGE_KEYS.get(table, ()))
+            .write.partitionBy("report_date")
+            .parquet(f"{self._dated_path(table)}/attempt={attempt}")
         )
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entries = self.spark.createDataFrame([(dt.date.fromisoformat(date), attempt, now) for date in dates], _DATES)
+        entries.coalesce(1).write.mode("append").parquet(f"{self._dated_path(table)}/_dates")
+
+    def write_dated(self, table: str, df: DataFrame, report_date: str) -> None:
+        """Store a day's rows under ``report_date``; a rewrite of that date replaces it."""
+        self.write_dates(table, df.withColumn("report_date", F.lit(report_date).cast("date")), [report_date])
 
     def read_dated(self, table: str, schema: T.StructType, report_date: str | None = None) -> DataFrame:
         """A dated table with its ``report_date`` column; one date only if given."""
-        full = T.StructType([T.StructField("report_date", T.DateType()), *schema.fields])
-        df = self._read_parquet(self._dated_path(table))
-        if df is None:
-            return self.empty(full)
+        day = T.StructField("report_date", T.DateType())
+        dates = self._read_parquet(f"{self._dated_path(table)}/_dates", _DATES)
+        if dates is None:
+            return self.empty(T.StructType([day, *schema.fields]))
+        current = dates.groupBy("report_date").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+        stored = T.StructType([*schema.fields, T.StructField("attempt", T.StringType()), day])
+        df = self._read_parquet(self._dated_path(table), stored)
         if report_date is not None:
             df = df.filter(F.col("report_date") == F.lit(report_date).cast("date"))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in full.fields])
+        return df.join(current, ["report_date", "attempt"], "left_semi").select("report_date", *schema.fieldNames())

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,13 +130,21 @@ def scan_activity(
     *,
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
+    received_from: dt.datetime | None = None,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """The four report columns of the raw activity log, nothing filtered.
 
     ``start`` and ``end`` (UTC wall clock) bound ``originalTimestamp`` and are
-    pushed into the scan; ``extra`` adds further raw columns.
+    pushed into the scan, as is ``received_from`` for ``receivedAt``; ``extra`` adds
+    further raw columns. Of a log stored by ``event_date``, only the folders in range are read.
     """
+    bounds = [
+        time_bounds(spark, path, "originalTimestamp", start, end),
+        time_bounds(spark, path, "receivedAt", received_from),
+        _date_bounds(spark, path, start, end),
+    ]
+    given = [bound for bound in bounds if bound is not None]
     columns = set(schemas.ACTIVITY_COLUMNS) | set(extra)
     return read_table(
         spark,
@@ -142,10 +152,18 @@ def scan_activity(
         schemas.ACTIVITY_RAW,
         table="activity_raw",
         columns=columns,
-        where=time_bounds(spark, path, "originalTimestamp", start, end),
+        where=reduce(and_, given) if given else None,
     )
 
 
+def _date_bounds(spark: SparkSession, path: str, start: dt.datetime | None, end: dt.datetime | None) -> Column | None:
+    """The dates that a time range touches, for a log stored in one folder per ``event_date``."""
+    if (start is None and end is None) or "event_date" not in spark.read.parquet(path).columns:
+        return None
+    first, last = start or dt.datetime.min, end or dt.datetime.max
+    return F.col("event_date").between(F.lit(first.date()), F.lit(last.date()))
+
+
 def read_activity_raw(spark: SparkSession, path: str) -> DataFrame:
     """Every column of the raw activity log, checked against its declared schema."""
     return read_table(spark, path, schemas.ACTIVITY_RAW, table="activity_raw")
@@ -185,18 +203,26 @@ def newest_event_time(
 
 
 class Tables:
-    """The stored tables of one deployment, found in one folder."""
+    """The stored tables of one deployment, found in one folder.
+
+    ``activity`` is the path of another activity log to read, such as a clean one.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, activity: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._activity = activity
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
 
+    @property
+    def has_other_activity(self) -> bool:
+        return self._activity is not None
+
     @property
     def activity_path(self) -> str:
-        return self.path("activity_raw")
+        return self._activity or self.path("activity_raw")
 
     def activity(self, **kwargs) -> DataFrame:
         return scan_activity(self.spark, self.activity_path, **kwargs)

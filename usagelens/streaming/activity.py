@@ -131,22 +131,18 @@ def daily_top_events(
 ) -> StreamingQuery:
     """Per UTC day, company and event, the count so far; late rows update their own day.
 
-    State for a day is kept until the watermark (newest event time minus
-    ``lateness``) passes it.
+    State is kept until the watermark passes it by ``lateness``. The watermark follows
+    the earlier of event and receipt, so that a device whose clock is ahead can't close days
+    that are still filling. Such a call is counted apart, under ``counted_on``; the reader adds it up.
     """
-    rows = C.with_company(C.cleanse(stream, settings, keep=("event_time",)))
+    dated = stream.withColumn("happened", F.least("event_time", "received_time"))
+    rows = C.with_company(C.cleanse(dated, settings, keep=("happened",)))
     counts = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("w"), "company", F.col("events").alias("event_name"))
+        rows.withWatermark("happened", lateness)
+        .groupBy(F.window("happened", "1 day").alias("w"), "day", "company", F.col("events").alias("event_name"))
         .agg(F.count(F.lit(1)).alias("total"))
     )
-    zone = stream.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    out = counts.select(
-        F.date_format(utc_wall_clock(F.col("w.start"), zone), "yyyy-MM-dd").alias("day"),
-        "company",
-        "event_name",
-        "total",
-    )
+    out = counts.select("day", "company", "event_name", F.col("w.start").alias("counted_on"), "total")
     writer = out.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)).option("checkpointLocation", checkpoint)
     return _start(writer, None, trigger)
 
@@ -169,8 +165,11 @@ def _start(writer, sink: str | None, trigger) -> StreamingQuery:
     return writer.start(sink) if sink is not None else writer.start()
 
 
-def latest_counts(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """Current count per key from the per-batch outputs: the value of the latest batch."""
+def latest_counts(spark: SparkSession, sink: str, keys: list[str], parts: tuple[str, ...] = ()) -> DataFrame:
+    """Current count per key from the per-batch outputs: the value of the latest batch.
+
+    ``parts`` are further keys by which the stream counted; their counts are added up.
+    """
     updates = spark.read.parquet(sink)
-    latest = updates.groupBy(*keys).agg(F.max_by("total", "batch_id").alias("total"))
-    return latest.select(*keys, F.col("total").cast("long").alias("total"))
+    latest = updates.groupBy(*keys, *parts).agg(F.max_by("total", "batch_id").alias("total"))
+    return latest.groupBy(*keys).agg(F.sum("total").cast("long").alias("total"))
