@@ -21,14 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelens.llm.bitmaps import bitmap_of, held
 from usagelens.llm.scratch import stored
 from usagelens.llm.words import mixed, token_numbers
 
 #: The longest phrase, in words.
 LONGEST = 4
-#: A bitmap has two to this power of bits.
-BITMAP_POWER = 27
-_BUCKET_BITS = 32_768  # of Spark's own bitmaps
 #: Text bytes for which there is one more range of paths.
 RANGE_BYTES = 16_000_000
 #: Bytes of text that a task counts at a time, and the arcs with which it passes its automaton on.
@@ -98,30 +96,16 @@ def _pairs(numbers: np.ndarray) -> np.ndarray:
     return mixed(numbers[:-1] + numbers[1:] * np.uint64(3))
 
 
-def _held(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    at = numbers >> np.uint64(64 - BITMAP_POWER)
-    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _count_pairs(words: Broadcast, numbers: np.ndarray, _: list[bytes], __: Callable) -> Iterator[pa.RecordBatch]:
     """Count pairs of frequent words."""
-    frequent = _held(words.value, numbers) & (numbers > 0)
+    frequent = held(words.value, numbers) & (numbers > 0)
     distinct, counts = np.unique(_pairs(numbers)[frequent[:-1] & frequent[1:]], return_counts=True)
     yield pa.RecordBatch.from_arrays([distinct.view(np.int64), counts], ["number", "n"])
 
 
-def frequent_numbers(counts: DataFrame, least: int) -> np.ndarray:
+def _frequent(counts: DataFrame, least: int) -> np.ndarray:
     """A bitmap of the numbers whose counts ``n`` add up to ``least`` or more."""
-    place = F.shiftrightunsigned("number", 64 - BITMAP_POWER) + 1
-    found = (
-        counts.groupBy("number").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-        .groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    )
-    bitmap = np.zeros((2**BITMAP_POWER // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
-    for row in found.toLocalIterator():
-        bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.ravel()
+    return bitmap_of(counts.groupBy("number").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
 
 def united(arcs: Arcs) -> Arcs:
@@ -153,7 +137,7 @@ def _sequences(pairs: np.ndarray, ranges: int, numbers: np.ndarray) -> Arcs:
     """One path for each place where a frequent pair starts: its range, then up to ``LONGEST`` words."""
     pair = _pairs(numbers)
     follows = np.zeros(len(numbers) + LONGEST, bool)
-    follows[: len(pair)] = _held(pairs, pair) & (numbers[:-1] > 0) & (numbers[1:] > 0)
+    follows[: len(pair)] = held(pairs, pair) & (numbers[:-1] > 0) & (numbers[1:] > 0)
     at = np.flatnonzero(follows)
     one = lambda n: np.ones(n, np.int64)
     arcs = [(np.zeros(len(at), np.int64), (pair[at] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), one(len(at)))]
@@ -245,8 +229,8 @@ def count_phrases(docs: DataFrame, *, least: int = 30, text: str = "text", lang:
         .agg(F.first("lang").alias("lang"), F.first("word").cast("string").alias("word"), F.sum("n").alias("n")),
         "phrase-words",
     )
-    frequent = spark.sparkContext.broadcast(frequent_numbers(words, least))
-    pairs = frequent_numbers(rows.mapInArrow(partial(_batched, partial(_count_pairs, frequent)), "number long, n long"), least)
+    frequent = spark.sparkContext.broadcast(_frequent(words, least))
+    pairs = _frequent(rows.mapInArrow(partial(_batched, partial(_count_pairs, frequent)), "number long, n long"), least)
     ranges = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES + 1
     phrases = stored(
         rows.mapInArrow(partial(_automata, spark.sparkContext.broadcast(pairs), ranges), "range long, arcs binary")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,10 @@ BUCKETS = 1 << 14
 DIMENSIONS = 16
 #: At most so many labelled texts are used to fit the model.
 TRAINING_TEXTS = 4_000
+#: Subwords, and how familiar they are, that every text is taken to have as well.
+_DOUBT, _DOUBT_FAMILIARITY = 30, 1.5
+#: Numbers, keys and addresses are in no language.
+_CODES = re.compile(r"\S*[\d@]\S*")
 
 
 def subword_counts(text: str) -> np.ndarray:
@@ -36,21 +41,41 @@ def subword_counts(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``bucket_scores`` is the product of the embeddings and the linear layer."""
+    """``bucket_scores`` is the product of the embeddings and the linear layer.
+
+    The classifier always prefers some language. Whether a text is in it at all is told by
+    ``familiar``: how common each bucket is in the language, as a logarithm.
+    """
 
     languages: list[str]
     bucket_scores: np.ndarray
     bias: np.ndarray
     sharpness: float = 1.0
     least_score: float = 0.0
+    familiar: np.ndarray | None = None
+    least_familiarity: float = -np.inf
 
-    def probabilities(self, text: str) -> np.ndarray:
+    def accepts(self, text: str) -> bool:
+        """Whether a text is close enough to the language that it gets."""
         counts = subword_counts(text)
+        found = self._probabilities(counts)
+        near = lambda counts: familiarity(counts, self.familiar)[found.argmax()] >= self.least_familiarity
+        return found.max() >= self.least_score and bool(near(counts) or near(subword_counts(_CODES.sub("", text))))
+
+    def probabilities(self, text: str) -> np.ndarray:
+        return self._probabilities(subword_counts(text))
+
+    def _probabilities(self, counts: np.ndarray) -> np.ndarray:
         scores = self.sharpness * (counts @ self.bucket_scores / max(1.0, counts.sum()) + self.bias)
         shares = np.exp(scores - scores.max())
         return shares / shares.sum()
 
 
+def familiarity(counts: np.ndarray, familiar: np.ndarray) -> np.ndarray:
+    """For each language, how common a text's subwords are in it on average. Short texts get the benefit of the doubt."""
+    return (counts @ familiar + _DOUBT * _DOUBT_FAMILIARITY) / (counts.sum(-1, keepdims=True) + _DOUBT)
+
+
 def _labelled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "text")), strict=True):
@@ -76,7 +101,10 @@ def train_language_model(
     Uses ``texts`` labelled rows at most, chosen by a hash of the key; rows with
     a null key, text or label don't count. A fifth of them calibrates the scores and the
     least score that :func:`identify_language` accepts: all but one in a thousand
-    right answers reach it, and it stays close to the score of a blind guess. Without labelled rows every text is undetermined.
+    right answers reach it, and it stays close to the score of a blind guess. What is too far from
+    every language is learned by leaving out one language at a time: the limit lies between how
+    familiar its texts are with the others and how familiar known texts are with their own.
+    Without labelled rows every text is undetermined.
     """
     usable = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
     rows = (
@@ -132,7 +160,19 @@ def train_language_model(
     # Texts in two languages are clean as well, so only scores near those of a blind guess are too low.
     guess = 1 / len(languages)
     least = min(float(np.quantile(right, 0.001)), guess + 0.15 * (1 - guess)) if len(right) else 0.0
-    return LanguageModel(languages, bucket_scores, bias, sharpness, least)
+    totals = np.stack([sum((shares(np.array([k]))[0] for k in used[answers[used] == own]), np.zeros(BUCKETS, np.float32)) for own in range(len(languages))], 1)
+    familiar = np.log(BUCKETS * totals / np.maximum(totals.sum(0), 1e-9) + 0.01).astype(np.float32)
+    known, foreign = [], []
+    for at, own in zip(held, true, strict=True):
+        counts = np.zeros(BUCKETS, np.float32)
+        counts[np.frombuffer(rows[at]["buckets"], np.uint16)] = np.frombuffer(rows[at]["counts"], np.float32)
+        near = familiarity(counts, familiar)
+        known.append(near[own])
+        foreign.append(np.delete(near, own).max(initial=-np.inf))
+    lowest = float(np.quantile(known, 0.001))
+    usual = float(np.median(foreign))
+    limit = (lowest + usual) / 2 if -np.inf < usual < lowest else lowest - 0.1 * abs(lowest)
+    return LanguageModel(languages, bucket_scores, bias, sharpness, least, familiar, limit)
 
 
 def _language(model: LanguageModel, text: str | None) -> tuple[str, float]:
@@ -143,8 +183,7 @@ def _language(model: LanguageModel, text: str | None) -> tuple[str, float]:
 
 
 def _accepted(model: LanguageModel, text: str | None) -> bool:
-    language, score = _language(model, text)
-    return language != UNDETERMINED and score >= model.least_score
+    return _language(model, text)[0] != UNDETERMINED and model.accepts(text)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
@@ -153,11 +192,10 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, *, text: str = "
 
 
 def _identify(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    least = model.value.least_score
     for batch in batches:
-        found = [_language(model.value, text) for text in batch.column("text").to_pylist()]
-        languages, scores = [language for language, _ in found], [score for _, score in found]
-        rejected = [s < least or l == UNDETERMINED for s, l in zip(scores, languages, strict=True)]
+        texts = batch.column("text").to_pylist()
+        languages, scores = zip(*[_language(model.value, text) for text in texts], strict=True) if texts else ((), ())
+        rejected = [language == UNDETERMINED or not model.value.accepts(text) for language, text in zip(languages, texts, strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("key"), pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
             ["key", "lang_pred", "score", "rejected"],
@@ -168,7 +206,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, key: str = "doc_
     """The key, ``lang_pred``, ``score`` (0 to 1) and ``rejected`` of every row of ``docs``.
 
     A null text and one without a letter get ``und`` and a score of 0 and are
-    rejected, like texts whose score is under the calibrated least score. Repeated
+    rejected, like texts with a score too low, or too far from what the language looks like. Repeated
     rows are all returned. Only the key and the text are read.
     """
     key_type = docs.schema[key].dataType.simpleString()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 from collections import Counter, defaultdict
@@ -28,7 +29,8 @@ LEAST_WEIGHT = 2.0
 
 #: Characters before and after a term that show whether it is quoted or aimed at someone.
 WINDOW = 40
-_OPENING, _CLOSING = re.compile('["“„«‹]'), re.compile('["”“»›]')
+#: From an opening mark to the next closing one in the same line.
+_QUOTATION = re.compile('["“„«‹][^"“”„«»‹›\n]*["”“»›]')
 #: Words by which English, French, German and Spanish texts report what others said.
 _REPORTED = re.compile(r"\b(said|says|called|wrote|quote|quoted|dit|écrit|sagte|schrieb|dijo|escribió)\b")
 
@@ -150,11 +152,13 @@ class ToxicityModel:
     def _strength(self, lower: str) -> float:
         """The weights of all matches, each by what its window says."""
         hits = [(word.span(), found) for word in _WORD.finditer(lower) if self.weights.get(found := self._matches[word[0]])]
+        quotations = [quotation.span() for quotation in _QUOTATION.finditer(lower)] if hits else []
         total = 0.0
         for k, ((start, end), found) in enumerate(hits):
             before, after = lower[max(0, start - WINDOW) : start], lower[end : end + WINDOW]
             context = 1.0
-            if _OPENING.search(before) and _CLOSING.search(after):
+            at = bisect.bisect(quotations, (start, end)) - 1
+            if at >= 0 and end <= quotations[at][1]:
                 context *= 0.25
             if _REPORTED.search(before) or _REPORTED.search(after):
                 context *= 0.5
