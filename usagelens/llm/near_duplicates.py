@@ -12,9 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.bitmaps import bitmap_of, held
 from usagelens.llm.scratch import stored
 from usagelens.llm.words import min_hash_multipliers, permuted, shingles
 
@@ -59,10 +61,12 @@ def _sketches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         )
 
 
-def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingled(candidates: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle sets of the texts that may be candidates."""
     for batch in batches:
-        sets = [np.unique(shingles(text)).tobytes() for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sets, pa.binary())], ["doc", "shingles"])
+        some = batch.filter(pa.array(held(candidates.value, batch.column("number").to_numpy())))
+        sets = [np.unique(shingles(text)).tobytes() for text in some.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([some.column("doc"), pa.array(sets, pa.binary())], ["doc", "shingles"])
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -180,9 +184,13 @@ def link_near_duplicates(
         ),
         "bucket-members",
     )
-    candidates = members.select(F.col("rep").alias("doc")).distinct()
-    texts = keyed.join(candidates, "doc", "left_semi").dropDuplicates(["doc"])
-    sets = texts.mapInArrow(_shingled, "doc long, shingles binary")
+    # A bitmap finds the candidates where the texts lie, so that only their sets are shuffled.
+    candidates = docs.sparkSession.sparkContext.broadcast(bitmap_of(members.select(F.xxhash64("rep").alias("number"))))
+    sets = (
+        keyed.select("doc", "text", F.xxhash64("doc").alias("number"))
+        .mapInArrow(partial(_shingled, candidates), "doc long, shingles binary")
+        .dropDuplicates(["doc"])
+    )
     paired = (
         members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first", F.least("block", "with"))
