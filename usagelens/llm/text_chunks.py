@@ -57,6 +57,7 @@ class ChunkEncoder:
         tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         # One id of each word shows where it ends or starts.
         self._at_end = bool(suffix)
+        self._lowers = '"Lowercase"' in json.dumps(settings.get("normalizer"))
         self._marks = np.array([t.endswith(suffix) if suffix else t.startswith("Ġ") for t in tokens])
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
@@ -66,12 +67,18 @@ class ChunkEncoder:
         if len(self._later) + len(self._first) > _REMEMBERED_CHUNKS:
             self._first.clear()
             self._later.clear()
-        split = [chunks(text) for text in texts]
+        split = [chunks(self._plain(text)) for text in texts]
         self._learn_chunks({parts[0] for parts in split if parts}, self._first, "")
         self._learn_chunks(set().union(*[parts[1:] for parts in split]), self._later, " ")
         for parts in split:
             yield self._first[parts[0]] + b"".join(map(self._later.__getitem__, parts[1:])) if parts else b""
 
+    def _plain(self, text: str | None) -> str | None:
+        """The text without differences that the tokenizer drops, so that it has fewer distinct chunks."""
+        if text and self._at_end:  # such tokenizers only split at white space
+            text = text.replace("\n", " ")
+        return text.lower() if text and self._lowers and text.isascii() else text
+
     def _learn_chunks(self, parts: set[str], known: dict[str, bytes], before: str) -> None:
         """``before`` stands before each part in its text; what ``known`` holds was encoded with it."""
         new = parts.difference(known)
