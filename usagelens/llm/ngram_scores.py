@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ ENTRY_BITS, PROBES = 10, 7
 PART_BYTES = 4_000_000
 SLICE_BYTES = 128_000_000
 #: Tokens whose n-grams a task counts before it passes them on.
-_TOKENS_AT_ONCE = 2_000_000
+_TOKENS_AT_ONCE = 500_000
 #: At most so many frequent words have their exact counts broadcast.
 FREQUENT_WORDS = 1_000_000
 #: The shorter history weighs as much as ``PRIOR * count ** PRIOR_GROWTH`` tokens after a history of that count.
@@ -105,26 +106,35 @@ class FilterSlice:
         self._first, self._parts = first, parts
         self._sizes = np.array([8 * len(b) for b in bits], np.uint64)
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self._bits = np.frombuffer(b"".join(bits), np.uint8)
+        self._bits = b"".join(bits)  # a worker loads plain bytes without a second copy
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """The level of each n-gram's count; 0 if it is missing or in another slice."""
         distinct, back = np.unique(grams, return_inverse=True)
         part = _part(distinct, self._parts).astype(np.int64) - self._first
-        found = np.zeros(len(distinct), np.uint8)
+        bits, found = np.frombuffer(self._bits, np.uint8), np.zeros(len(distinct), np.uint8)
         left = np.flatnonzero((part >= 0) & (part < len(self._sizes)) & (distinct > 0))
         level = 1
         while len(left):
             entries, sizes, starts = _entry(distinct[left], level), self._sizes[part[left]], self._starts[part[left]]
             for probe in range(PROBES):
                 at = starts + _place(entries, probe, sizes)
-                held = (self._bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                held = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                 left, entries, sizes, starts = left[held], entries[held], sizes[held], starts[held]
             found[left] = level
             level += 1
         return found[back]
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about two million bytes of text, to keep the memory of a task small."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // 2_000_000)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def _counted(order: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of some texts at a time and pass them on by part: single words apart from longer ones."""
     texts: list[bytes | None] = []
@@ -140,7 +150,7 @@ def _counted(order: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Itera
         return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), *columns], ["part", "words", "words_counts", "longer", "longer_counts"])
 
     size = 0
-    for batch in batches:
+    for batch in _few(batches):
         for text in batch.column("text").to_pylist():
             texts.append(text)
             size += len(text or b"")
@@ -227,7 +237,7 @@ def train_ngram_model(docs: DataFrame, *, order: int = 2, text: str = "text") ->
 
 def _probed(order: int, part: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add what one slice of the filter knows to the levels found so far."""
-    for batch in batches:
+    for batch in _few(batches):
         grams = np.concatenate(_grams(*(tokens := _tokens(batch.column("text").to_pylist())), order))
         levels = part.value.levels(grams).reshape(order, -1)
         ends = np.cumsum(tokens[1])
@@ -241,7 +251,7 @@ def _scored(model: dict, frequent: Broadcast, batches: Iterator[pa.RecordBatch])
     """Score texts by their levels; words that aren't frequent are listed, for their exact counts."""
     order, total = model["order"], model["tokens"] + model["distinct"] + 1
     known_words, known_counts = frequent.value
-    for batch in batches:
+    for batch in _few(batches):
         tokens, lengths = _tokens(batch.column("text").to_pylist())
         words = mixed(tokens)
         found = [np.frombuffer(b, np.uint8).reshape(order, -1) for b in batch.column("levels").to_pylist()]
