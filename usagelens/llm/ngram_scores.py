@@ -193,20 +193,21 @@ class NgramModel:
     tokens: int
     distinct: int
 
-    def slices(self) -> Iterator[FilterSlice]:
-        """The filter in slices of at most ``SLICE_BYTES``, or of one part."""
-        sizes = sorted((row.part, row.size) for row in self.parts.selectExpr("part", "length(bits) AS size").collect())
-        if not sizes:
-            yield FilterSlice(0, 1, [])
-        at = 0
-        while at < len(sizes):
-            end, size = at + 1, sizes[at][1]
-            while end < len(sizes) and size + sizes[end][1] <= SLICE_BYTES:
-                size += sizes[end][1]
-                end += 1
-            some = self.parts.filter(F.col("part").between(sizes[at][0], sizes[end - 1][0])).select("part", "bits").collect()
-            yield FilterSlice(sizes[at][0], self.part_count, [bytes(row.bits) for row in sorted(some)])
-            at = end
+    def slices(self) -> list[tuple[int, int]]:
+        """The first and last part of each slice, which has at most ``SLICE_BYTES`` or one part."""
+        found, room = [], 0
+        for part, size in sorted(map(tuple, self.parts.selectExpr("part", "length(bits)").collect())):
+            if found and size <= room:
+                found[-1] = (found[-1][0], part)
+            else:
+                found.append((part, part))
+                room = SLICE_BYTES
+            room -= size
+        return found or [(0, 0)]
+
+    def loaded(self, first: int, last: int) -> FilterSlice:
+        some = self.parts.filter(F.col("part").between(first, last)).select("part", "bits").collect()
+        return FilterSlice(first, self.part_count, [bytes(row.bits) for row in sorted(some)])
 
     def words(self) -> DataFrame:
         """The number and the exact count of every word."""
@@ -235,27 +236,37 @@ def train_ngram_model(docs: DataFrame, *, order: int = 2, text: str = "text") ->
     return NgramModel(parts, order, count, tokens or 0, distinct or 0)
 
 
+def _looked_up(order: int, part: FilterSlice, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of some texts, how many each text has, and the levels of the n-grams that end at each token.
+
+    These are what this slice of the filter knows, together with what earlier ones knew.
+    """
+    tokens, lengths = _tokens(batch.column("text").to_pylist())
+    levels = part.levels(np.concatenate(_grams(tokens, lengths, order))).reshape(order, -1)
+    if before := [np.frombuffer(b, np.uint8).reshape(order, -1) for b in batch.column("levels").to_pylist() if b]:
+        levels = np.maximum(levels, np.concatenate(before, 1))
+    return tokens, lengths, levels
+
+
 def _probed(order: int, part: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add what one slice of the filter knows to the levels found so far."""
     for batch in _few(batches):
-        grams = np.concatenate(_grams(*(tokens := _tokens(batch.column("text").to_pylist())), order))
-        levels = part.value.levels(grams).reshape(order, -1)
-        ends = np.cumsum(tokens[1])
-        own = [levels[:, a:b].tobytes() for a, b in zip(ends - tokens[1], ends)]
-        if before := batch.column("levels").to_pylist():
-            own = [np.maximum(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)).tobytes() if b else a for a, b in zip(own, before)]
+        _, lengths, levels = _looked_up(order, part.value, batch)
+        ends = np.cumsum(lengths)
+        own = [levels[:, a:b].tobytes() for a, b in zip(ends - lengths, ends)]
         yield batch.set_column(batch.schema.get_field_index("levels"), "levels", pa.array(own, pa.binary()))
 
 
-def _scored(model: dict, frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score texts by their levels; words that aren't frequent are listed, for their exact counts."""
+def _scored(model: dict, part: Broadcast, frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ask the last slice of the filter and score texts by their levels.
+
+    Words that aren't frequent are listed, for their exact counts.
+    """
     order, total = model["order"], model["tokens"] + model["distinct"] + 1
     known_words, known_counts = frequent.value
     for batch in _few(batches):
-        tokens, lengths = _tokens(batch.column("text").to_pylist())
+        tokens, lengths, levels = _looked_up(order, part.value, batch)
         words = mixed(tokens)
-        found = [np.frombuffer(b, np.uint8).reshape(order, -1) for b in batch.column("levels").to_pylist()]
-        levels = np.concatenate(found, 1) if found else np.zeros((order, 0), np.uint8)
         owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         chance = (COUNTS[levels[0]] + 1) / total
@@ -310,14 +321,15 @@ def score_texts(docs: DataFrame, model: NgramModel, *, key: str = "doc_id", text
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), F.lit(None).cast("binary").alias("levels")
     )
-    for number, part in enumerate(model.slices()):
-        if number:  # the earlier slice's levels, written so that one slice at a time is in memory
-            rows = stored(rows, "ngram-levels")
-        rows = rows.mapInArrow(partial(_probed, model.order, spark.sparkContext.broadcast(part)), f"row long, key {kind}, text binary, levels binary")
+    *earlier, last = model.slices()
+    for some in earlier:  # written each time, so that one slice at a time is in memory
+        part = spark.sparkContext.broadcast(model.loaded(*some))
+        rows = stored(rows.mapInArrow(partial(_probed, model.order, part), f"row long, key {kind}, text binary, levels binary"), "ngram-levels")
+        part.destroy()
     words, totals = model.words(), {"order": model.order, "tokens": model.tokens, "distinct": model.distinct}
     scored = stored(
         rows.mapInArrow(
-            partial(_scored, totals, spark.sparkContext.broadcast(_frequent_words(words))),
+            partial(_scored, totals, spark.sparkContext.broadcast(model.loaded(*last)), spark.sparkContext.broadcast(_frequent_words(words))),
             f"row long, key {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>",
         ),
         "ngram-scores",
