@@ -20,17 +20,27 @@ from usagelens.settings import ReportSettings
 STANDARD_COLUMNS = ("userId", "originalTimestamp", "event", "properties_value")
 
 
-def normalize_columns(activity: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Rename source columns onto the standard report columns and keep only those.
+def normalize_columns(
+    activity: DataFrame, mapping: dict[str, str] | None = None, columns: tuple[str, ...] = STANDARD_COLUMNS
+) -> DataFrame:
+    """Only the report columns, renamed from what the source calls them.
 
     ``mapping`` maps a source name to a standard one, e.g. ``{"userID": "userId"}``.
     """
-    mapping = mapping or {}
-    renamed = activity.select(*[F.col(c).alias(mapping.get(c, c)) for c in activity.columns])
-    missing = [c for c in STANDARD_COLUMNS if c not in renamed.columns]
+    names = source_names(mapping, columns)
+    missing = [name for name in names.values() if name not in activity.columns]
     if missing:
         raise ValueError(f"activity lacks the report columns {missing}")
-    return renamed.select(*STANDARD_COLUMNS)
+    return activity.select(*[F.col(f"`{name}`").alias(column) for column, name in names.items()])
+
+
+def source_names(mapping: dict[str, str] | None, columns: tuple[str, ...] = STANDARD_COLUMNS) -> dict[str, str]:
+    """For each report column, what the source calls it."""
+    own = {column: name for name, column in (mapping or {}).items()}
+    unknown = sorted(own.keys() - set(columns))
+    if unknown:
+        raise ValueError(f"{unknown} are no report columns; columns can be mapped to {list(columns)}")
+    return {column: own.get(column, column) for column in columns}
 
 
 def add_date_parts(rows: DataFrame, column: str = "timestamp") -> DataFrame:

@@ -16,9 +16,12 @@ Append-style daily tables are partitioned by report date. A retry or rerun
 replaces what the date held, also when it has no rows, instead of doubling it, and a
 failed one leaves the old rows readable.
 
+Versions pile up until :meth:`ReportStore.expire` retires the old ones.
+
 Layout under the store root::
 
     versions/<job>/_runs/                      manifest: run, attempt, committed_at
+    versions/<job>/_expired/                   the same, for versions that are no longer read
     versions/<job>/run=<date>/<attempt>/<table>/
     dated/<table>/_dates/                      manifest: report_date, attempt, committed_at
     dated/<table>/attempt=<id>/report_date=<date>/
@@ -80,14 +83,27 @@ class ReportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[tuple[str, str, str]] = set()
 
     # ---- versioned tables -------------------------------------------------
 
     def _manifest(self, job: str) -> str:
         return f"{self.root}/versions/{job}/_runs"
 
+    def _expired(self, job: str) -> str:
+        return f"{self.root}/versions/{job}/_expired"
+
+    def _attempt_path(self, job: str, run: str, attempt: str) -> str:
+        return f"{self.root}/versions/{job}/run={run}/{attempt}"
+
     def _table_path(self, job: str, run: str, attempt: str, table: str) -> str:
-        return f"{self.root}/versions/{job}/run={run}/{attempt}/{table}"
+        return f"{self._attempt_path(job, run, attempt)}/{table}"
+
+    def _committed(self, job: str) -> DataFrame | None:
+        """The manifest rows of all versions that can be read, or None before the first commit."""
+        manifest = self._read_parquet(self._manifest(job), _MANIFEST)
+        expired = self._read_parquet(self._expired(job), _MANIFEST) if manifest is not None else None
+        return manifest if expired is None else manifest.join(expired, ["run", "attempt"], "left_anti")
 
     def _read_parquet(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
         """A stored table, or None if there is none. A schema also fixes the types of values in folder names."""
@@ -100,7 +116,7 @@ class ReportStore:
 
     def latest_run(self, job: str, *, before: str | None = None, on_or_before: str | None = None):
         """``(run, attempt)`` of the latest committed version in range, or None."""
-        manifest = self._read_parquet(self._manifest(job))
+        manifest = self._committed(job)
         if manifest is None:
             return None
         if before is not None:
@@ -114,7 +130,7 @@ class ReportStore:
 
     def runs(self, job: str) -> DataFrame:
         """Committed runs of a job, latest attempt per date."""
-        manifest = self._read_parquet(self._manifest(job))
+        manifest = self._committed(job)
         if manifest is None:
             return self.spark.createDataFrame([], _MANIFEST)
         return manifest.groupBy("run").agg(
@@ -161,6 +177,7 @@ class ReportStore:
         from usagelens.operators.presentation import cluster_for_storage
 
         attempt = f"attempt={uuid.uuid4().hex}"
+        self._written.add((job, run, attempt))
         for name, df in tables.items():
             writer = cluster_for_storage(name, df).write.mode("overwrite")
             column = (partition_by or {}).get(name)
@@ -172,14 +189,54 @@ class ReportStore:
         return run, attempt
 
     def commit(self, job: str, run: str, attempt: str) -> None:
+        self._note(self._manifest(job), [(run, attempt)])
+
+    def _note(self, path: str, versions: list[tuple[str, str]]) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(run, attempt, now)], _MANIFEST)
-        entry.coalesce(1).write.mode("append").parquet(self._manifest(job))
+        entries = self.spark.createDataFrame([(*version, now) for version in versions], _MANIFEST)
+        entries.coalesce(1).write.mode("append").parquet(path)
 
     def seed(self, job: str, tables: dict[str, DataFrame], **kwargs) -> tuple[str, str]:
         """Store inherited tables as the version dated before every run."""
         return self.write_run(job, SEED_RUN, tables, **kwargs)
 
+    def stored_versions(self, job: str) -> set[tuple[str, str]]:
+        """``(run, attempt)`` of every version that takes up storage, finished or not."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._attempt_path(job, "*", "attempt=*"))
+        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+        return {(f.getPath().getParent().getName().removeprefix("run="), f.getPath().getName()) for f in found}
+
+    def expire(self, job: str, keep: int = 1) -> list[str]:
+        """Retire all versions of a job but the newest ``keep`` complete ones.
+
+        Retired versions are struck from the manifest first, so no new reader picks one
+        whose files are going. A reader that has already opened one may fail: keep as many
+        versions as runs can pass during the longest read. Of a date that ran several times,
+        only the last complete attempt counts.
+
+        Deletes only what this object has written. Returns the folders of other retired or
+        unfinished versions, for whoever owns the storage to remove; one of them may belong
+        to a run that is still writing.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        committed = self._committed(job)
+        if committed is None:
+            return []
+        newest = {(row.run, row.attempt) for row in self.runs(job).orderBy(F.desc("run")).limit(keep).collect()}
+        old = {(row.run, row.attempt) for row in committed.collect()} - newest
+        if old:
+            self._note(self._expired(job), sorted(old))
+        left = []
+        for run, attempt in sorted(self.stored_versions(job) - newest):
+            path = self._attempt_path(job, run, attempt)
+            if (job, run, attempt) in self._written:
+                folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            else:
+                left.append(path)
+        return left
+
     # ---- dated append tables ---------------------------------------------
 
     def _dated_path(self, table: str) -> str:
