@@ -32,6 +32,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +84,7 @@ class ReportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[tuple[str, str, str]] = set()
+        self._written: set[str] = set()
 
     # ---- versioned tables -------------------------------------------------
 
@@ -115,18 +116,28 @@ class ReportStore:
             raise
 
     def latest_run(self, job: str, *, before: str | None = None, on_or_before: str | None = None):
-        """``(run, attempt)`` of the latest committed version in range, or None."""
+        """``(run, attempt)`` of the latest committed version in range, or None.
+
+        Fails if there was one that has been retired, so that no run starts from nothing in its place.
+        """
+
+        def in_range(manifest: DataFrame) -> DataFrame:
+            if before is not None:
+                manifest = manifest.filter(F.col("run") < before)
+            if on_or_before is not None:
+                manifest = manifest.filter(F.col("run") <= on_or_before)
+            return manifest
+
         manifest = self._committed(job)
         if manifest is None:
             return None
-        if before is not None:
-            manifest = manifest.filter(F.col("run") < before)
-        if on_or_before is not None:
-            manifest = manifest.filter(F.col("run") <= on_or_before)
-        row = manifest.agg(F.max_by(F.struct("run", "attempt"), F.struct("run", "committed_at")).alias("v")).first()
-        if row is None or row["v"] is None:
-            return None
-        return row["v"]["run"], row["v"]["attempt"]
+        newest = in_range(manifest).agg(F.max_by(F.struct("run", "attempt"), F.struct("run", "committed_at")).alias("v")).first()["v"]
+        if newest is not None:
+            return newest["run"], newest["attempt"]
+        expired = self._read_parquet(self._expired(job), _MANIFEST)
+        if expired is not None and not in_range(expired).isEmpty():
+            raise LookupError(f"the versions of {job} before {before or on_or_before} were retired")
+        return None
 
     def runs(self, job: str) -> DataFrame:
         """Committed runs of a job, latest attempt per date."""
@@ -177,7 +188,7 @@ class ReportStore:
         from usagelens.operators.presentation import cluster_for_storage
 
         attempt = f"attempt={uuid.uuid4().hex}"
-        self._written.add((job, run, attempt))
+        self._written.add(self._attempt_path(job, run, attempt))
         for name, df in tables.items():
             writer = cluster_for_storage(name, df).write.mode("overwrite")
             column = (partition_by or {}).get(name)
@@ -200,19 +211,43 @@ class ReportStore:
         """Store inherited tables as the version dated before every run."""
         return self.write_run(job, SEED_RUN, tables, **kwargs)
 
+    def _found(self, pattern: str) -> list[str]:
+        """The folders that match a pattern, finished or not, as parts of their paths."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+        return [f.getPath().toUri().getPath() for f in found]
+
+    def _removed(self, paths: list[str]) -> list[str]:
+        """Delete those folders that this object has written; returns the others."""
+        for path in self._written.intersection(paths):
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return [path for path in paths if path not in self._written]
+
     def stored_versions(self, job: str) -> set[tuple[str, str]]:
         """``(run, attempt)`` of every version that takes up storage, finished or not."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._attempt_path(job, "*", "attempt=*"))
-        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
-        return {(f.getPath().getParent().getName().removeprefix("run="), f.getPath().getName()) for f in found}
+        found = (path.split("/")[-2:] for path in self._found(self._attempt_path(job, "*", "attempt=*")))
+        return {(run.removeprefix("run="), attempt) for run, attempt in found}
+
+    def version_rows(self, job: str, table: str) -> dict[tuple[str, str], int]:
+        """How many rows of a table each complete version holds."""
+        committed = self._committed(job)
+        versions = {(row.run, row.attempt): 0 for row in committed.collect()} if committed is not None else {}
+        if versions:
+            place = F.regexp_extract("_metadata.file_path", r"/run=([^/]*/attempt=[^/]*)/[^/]*/[^/]*$", 1)
+            rows = self.spark.read.parquet(*[self._table_path(job, *version, table) for version in versions])
+            for version, count in rows.groupBy(place).count().collect():
+                versions[tuple(version.split("/"))] = count
+        return versions
 
     def expire(self, job: str, keep: int = 1) -> list[str]:
         """Retire all versions of a job but the newest ``keep`` complete ones.
 
         Retired versions are struck from the manifest first, so no new reader picks one
         whose files are going. A reader that has already opened one may fail: keep as many
-        versions as runs can pass during the longest read. Of a date that ran several times,
-        only the last complete attempt counts.
+        versions as runs can pass during the longest read, and two or more if the newest
+        date may have to run again. Of a date that ran several times, only the last complete
+        attempt counts.
 
         Deletes only what this object has written. Returns the folders of other retired or
         unfinished versions, for whoever owns the storage to remove; one of them may belong
@@ -227,15 +262,7 @@ class ReportStore:
         old = {(row.run, row.attempt) for row in committed.collect()} - newest
         if old:
             self._note(self._expired(job), sorted(old))
-        left = []
-        for run, attempt in sorted(self.stored_versions(job) - newest):
-            path = self._attempt_path(job, run, attempt)
-            if (job, run, attempt) in self._written:
-                folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-            else:
-                left.append(path)
-        return left
+        return self._removed([self._attempt_path(job, *version) for version in sorted(self.stored_versions(job) - newest)])
 
     # ---- dated append tables ---------------------------------------------
 
@@ -251,6 +278,7 @@ class ReportStore:
         from usagelens.operators.presentation import STORAGE_KEYS
 
         attempt = uuid.uuid4().hex
+        self._written.add(f"{self._dated_path(table)}/attempt={attempt}")
         (
             df.hint("rebalance", "report_date")
             .sortWithinPartitions("report_date", *STORAGE_KEYS.get(table, ()))
@@ -265,13 +293,30 @@ class ReportStore:
         """Store a day's rows under ``report_date``; a rewrite of that date replaces it."""
         self.write_dates(table, df.withColumn("report_date", F.lit(report_date).cast("date")), [report_date])
 
+    def _current_dates(self, table: str) -> DataFrame | None:
+        """Each date with the attempt that holds its rows, or None if nothing was stored yet."""
+        dates = self._read_parquet(f"{self._dated_path(table)}/_dates", _DATES)
+        return dates if dates is None else dates.groupBy("report_date").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+
+    def rewrite_dated(self, table: str, schema: T.StructType, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Store all dates of a table again after a change, and remove what held them before.
+
+        As in :meth:`expire`, folders that this object hasn't written are returned instead.
+        """
+        current = self._current_dates(table)
+        if current is None:
+            return []
+        dates = [row.report_date.isoformat() for row in current.collect()]
+        before = sorted(path.split("/")[-1] for path in self._found(f"{self._dated_path(table)}/attempt=*"))
+        self.write_dates(table, change(self.read_dated(table, schema)), dates)
+        return self._removed([f"{self._dated_path(table)}/{attempt}" for attempt in before])
+
     def read_dated(self, table: str, schema: T.StructType, report_date: str | None = None) -> DataFrame:
         """A dated table with its ``report_date`` column; one date only if given."""
         day = T.StructField("report_date", T.DateType())
-        dates = self._read_parquet(f"{self._dated_path(table)}/_dates", _DATES)
-        if dates is None:
+        current = self._current_dates(table)
+        if current is None:
             return self.empty(T.StructType([day, *schema.fields]))
-        current = dates.groupBy("report_date").agg(F.max_by("attempt", "committed_at").alias("attempt"))
         stored = T.StructType([*schema.fields, T.StructField("attempt", T.StringType()), day])
         df = self._read_parquet(self._dated_path(table), stored)
         if report_date is not None:
