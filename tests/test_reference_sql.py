@@ -7,10 +7,10 @@ from compare import differences, duckdb_over, spark_rows, sql_rows
 from locations import data_dir
 from pyspark.sql import functions as F
 
-from usagelens.plans import behaviour, champion, daily, ingest, insights, streams, weekly
+from usagelens.plans import behaviour, champion, daily, ingest, insights, privacy, streams, weekly
 from usagelens.plans.sql import reference_sql
 
-MODULES = (daily, weekly, champion, insights, ingest, streams, behaviour)
+MODULES = (daily, weekly, champion, insights, ingest, streams, behaviour, privacy)
 SQL = reference_sql()
 
 
@@ -35,6 +35,10 @@ def check(spark, name: str, folder: str) -> None:
     if "$company" in sql:
         choice["company"] = daily.company_event_counts(spark, folder).orderBy(F.desc("total"), "company").first()["company"]
         sql = sql.replace("$company", f"'{choice['company']}'")
+    if "$user" in sql:
+        alone = "SELECT max(username) FROM user_week_history WHERE username <> '0' GROUP BY company, week HAVING count(*) = 1 ORDER BY 1 LIMIT 1"
+        choice["user"] = connection(folder).sql(alone).fetchone()[0]
+        sql = sql.replace("$user", f"'{choice['user']}'")
     expected = sql_rows(connection(folder), sql)
     got = spark_rows(query(name)(spark, folder, **choice))
     problem = differences(got, expected)
