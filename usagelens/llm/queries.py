@@ -113,7 +113,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the counts that the quality rules use and their verdict."""
-    return quality_rules.judge_quality(table(spark, folder, "documents"))
+    judged = quality_rules.judge_quality(table(spark, folder, "documents"))
+    first = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select(*first, *[name for name in judged.columns if name not in first])
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
