@@ -37,7 +37,7 @@ def check(spark, name: str, folder: str) -> None:
         sql = sql.replace("$company", f"'{choice['company']}'")
     if "$user" in sql:
         alone = "SELECT max(username) FROM user_week_history WHERE username <> '0' GROUP BY company, week HAVING count(*) = 1 ORDER BY 1 LIMIT 1"
-        choice["user"] = connection(folder).sql(alone).fetchone()[0]
+        choice["user"] = connection(folder).sql(alone).fetchall()[0][0]
         sql = sql.replace("$user", f"'{choice['user']}'")
     expected = sql_rows(connection(folder), sql)
     got = spark_rows(query(name)(spark, folder, **choice))
