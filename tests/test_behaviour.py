@@ -47,6 +47,33 @@ def test_only_confirmations_after_the_first_sign_in_count(spark):
     assert found(behaviour.signin_to_confirm(log, SETTINGS)) == [("x", "2026-03-01", 3, 2, 2 / 3), ("x", "2026-03-02", 1, 0, 0.0)]
 
 
+def test_next_events_follow_within_thirty_minutes(spark):
+    calls = [
+        ("ann", "1 08:59:30", "m1", "Open"), ("ann", "1 09:00:00", "m3", "Report"), ("ann", "1 09:00:00", "m2", "Open"),
+        ("ann", "1 09:30:00", "m4", "Open"),  # exactly thirty minutes later
+        ("ann", "1 10:00:01", "m5", "Report"),  # a second too late
+        ("bob", "1 09:00:10", "m6", "Report"),  # another user
+    ]
+    rows = [(user, at(moment), call, event) for user, moment, call, event in calls]
+    log = spark.createDataFrame(rows, "username string, timestamp timestamp_ntz, message_id string, events string")
+    assert found(behaviour.next_events(log)) == [("Open", "Open", 1, 1 / 3), ("Open", "Report", 1, 1 / 3), ("Report", "Open", 1, 1 / 3)]
+
+
+def test_users_stay_active_for_the_days_of_each_span(spark):
+    days = {("x", "ann"): [1, 1, 3, 20], ("x", "bob"): [9], ("y", "cem"): [19]}
+    rows = [(company, user, dt.datetime(2026, 3, day, 23)) for (company, user), active in days.items() for day in active]
+    log = spark.createDataFrame(rows, "company string, username string, timestamp timestamp_ntz")
+    numbers = {(row.company, row.day[-2:]): tuple(row)[2:] for row in behaviour.rolling_active_users(log).collect()}
+    assert len(numbers) == 20 + 2
+    assert numbers["x", "01"] == numbers["x", "03"] == (1, 1, 1, 1.0)
+    assert numbers["x", "02"] == (0, 1, 1, 0.0)
+    assert numbers["x", "09"] == (1, 2, 2, 0.5)
+    assert numbers["x", "10"] == (0, 1, 2, 0.0)  # the seven days since the 4th no longer hold ann
+    assert numbers["x", "16"] == (0, 0, 2, 0.0)
+    assert numbers["x", "20"] == (1, 1, 2, 0.5)
+    assert numbers["y", "20"] == (0, 1, 1, 0.0)
+
+
 def test_anonymous_calls_get_the_last_user_of_their_device(spark):
     rows = [
         ("m1", None, "d1", at("1 08:00")),  # before the first sign-in

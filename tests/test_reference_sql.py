@@ -7,10 +7,10 @@ from compare import differences, duckdb_over, spark_rows, sql_rows
 from locations import data_dir
 from pyspark.sql import functions as F
 
-from usagelens.plans import behaviour, champion, daily, ingest, insights, privacy, streams, weekly
+from usagelens.plans import behaviour, champion, changes, daily, ingest, insights, privacy, streams, weekly
 from usagelens.plans.sql import reference_sql
 
-MODULES = (daily, weekly, champion, insights, ingest, streams, behaviour, privacy)
+MODULES = (daily, weekly, champion, insights, ingest, streams, behaviour, privacy, changes)
 SQL = reference_sql()
 
 

@@ -58,6 +58,59 @@ def signin_to_confirm(rows: DataFrame, settings: ReportSettings) -> DataFrame:
     return counts.withColumn("conversion", F.col("confirmed_users") / F.col("signed_in_users"))
 
 
+def next_events(rows: DataFrame) -> DataFrame:
+    """How often each event is followed by each other one within 30 minutes, and its share of all such events.
+
+    Rows need a ``message_id``, which orders those of one moment. They are put in order within
+    one user and minute; between minutes only the first and last row of each are compared.
+    """
+    place = F.struct("timestamp", "message_id", "events")
+    moments = rows.select("username", F.date_trunc("minute", "timestamp").alias("minute"), place.alias("at"))
+    following = F.lead("at").over(Window.partitionBy("username", "minute").orderBy("at"))
+    within = moments.select(F.col("at").alias("one"), following.alias("next"))
+    minutes = moments.groupBy("username", "minute").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    between = minutes.select(
+        F.col("last").alias("one"), F.lead("first").over(Window.partitionBy("username").orderBy("minute")).alias("next")
+    )
+    steps = within.unionByName(between).filter("next.timestamp - one.timestamp <= INTERVAL '30' MINUTE")
+    pairs = steps.groupBy(F.col("one.events").alias("event_name"), F.col("next.events").alias("next_event")).agg(
+        F.count(F.lit(1)).alias("total")
+    )
+    all_rows = rows.groupBy(F.col("events").alias("event_name")).agg(F.count(F.lit(1)).alias("of"))
+    return pairs.join(all_rows, "event_name").select("event_name", "next_event", "total", (F.col("total") / F.col("of")).alias("share"))
+
+
+def rolling_active_users(rows: DataFrame) -> DataFrame:
+    """Per company and date: users active on it, in the 7 and in the 30 dates that end with it.
+
+    A user starts to count on an active date and stops when the span has passed or the
+    next active date takes over. Adding up these changes gives the numbers of every date,
+    without a row per user and date of the span.
+    """
+    spans = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
+    active = rows.select("company", "username", F.to_date("timestamp").alias("date")).distinct()
+    taken_over = F.lead("date").over(Window.partitionBy("company", "username").orderBy("date"))
+    change = [F.struct("date", *[F.lit(1).alias(name) for name in spans])]
+    for name, days in spans.items():
+        end = F.least(F.date_add("date", days), "next")
+        change.append(F.struct(end.alias("date"), *[F.lit(-int(other == name)).alias(other) for other in spans]))
+    changes = (
+        active.withColumn("next", taken_over)
+        .select("company", F.inline(F.array(*change)))
+        .groupBy("company", "date")
+        .agg(*[F.sum(name).alias(name) for name in spans])
+    )
+    last = active.agg(F.max("date")).first()[0]
+    dates = active.groupBy("company").agg(F.min("date").alias("first"))
+    calendar = dates.select("company", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("date"))
+    so_far = Window.partitionBy("company").orderBy("date")
+    return (
+        calendar.join(changes, ["company", "date"], "left")
+        .select("company", F.date_format("date", "yyyy-MM-dd").alias("day"), *[F.sum(name).over(so_far).alias(name) for name in spans])
+        .withColumn("stickiness", F.try_divide("daily_users", "monthly_users"))
+    )
+
+
 def stitch_anonymous(rows: DataFrame) -> DataFrame:
     """Every anonymous call with the user who had last signed in on its device.
 

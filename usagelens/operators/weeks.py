@@ -88,9 +88,25 @@ def assign_relative_week(rows: DataFrame) -> DataFrame:
     )
 
 
+def user_moments(rows: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Per company, user and timestamp: the three counts."""
+    return rows.groupBy("company", "username", "timestamp").agg(*_counts(settings))
+
+
+def days_of_moments(moments: DataFrame) -> DataFrame:
+    """The :func:`user_days` of rows that :func:`user_moments` has counted."""
+    return moments.groupBy("company", "username", F.to_date("timestamp").alias("date")).agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"), *[F.sum(m).alias(m) for m in METRICS]
+    )
+
+
 def user_week_metrics(rows: DataFrame, settings: ReportSettings) -> DataFrame:
     """Per company, week and user: sign-in, confirm and all event counts."""
-    days = user_days(rows, settings)
+    return user_weeks(user_days(rows, settings))
+
+
+def user_weeks(days: DataFrame) -> DataFrame:
+    """Per company, week and user: the counts of these :func:`user_days`."""
     dated = with_bounds(days, week_bounds(days), "username")
     week = relative_week(F.col("date"), F.col("anchor"), F.col("last_week")).alias("week")
     return dated.groupBy("company", "salt", week, "username").agg(*[F.sum(m).alias(m) for m in METRICS]).drop("salt")

@@ -23,6 +23,18 @@ def signin_to_confirm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.signin_to_confirm(C.with_company(ctx.cleansed()), ctx.settings)
 
 
+def next_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What users do next after each event of a visit, each tracking call counted once."""
+    ctx = ReportContext(spark, tables_dir)
+    calls = first_deliveries(ctx.tables.activity_raw().filter(F.col("originalTimestamp").isNotNull()))
+    return B.next_events(C.cleanse(calls, ctx.settings, keep=("message_id",)))
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users of each company on every day."""
+    return B.rolling_active_users(C.with_company(ReportContext(spark, tables_dir).cleansed()))
+
+
 def stitch_anonymous_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every anonymous tracking call with the user who signed in on the same device."""
     raw = Tables(spark, tables_dir).activity_raw().filter(F.col("originalTimestamp").isNotNull())

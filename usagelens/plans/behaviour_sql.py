@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from usagelens.plans.common_sql import BASE, COMPANY_KEY, with_ctes
+from usagelens.plans.common_sql import BASE, COMPANY_KEY, SETTINGS, with_ctes
 from usagelens.plans.insights_sql import INGEST_ACTIVITY
 
 USER_SESSIONS = with_ctes(*BASE) + """
@@ -48,7 +48,37 @@ SELECT message_id, anonymousId, "timestamp", username, """ + COMPANY_KEY.format(
 FROM matched WHERE choice = 1
 """
 
+NEXT_EVENTS = with_ctes(SETTINGS) + """, calls AS (
+  SELECT userId AS username, originalTimestamp AS ts, message_id, coalesce(event, event_default) AS event_name
+  FROM (""" + INGEST_ACTIVITY + """) CROSS JOIN settings
+  WHERE userId IS NOT NULL AND userId <> deny_exact AND NOT regexp_matches(userId, deny_pattern)
+),
+steps AS (
+  SELECT event_name, lead(event_name) OVER w AS next_event, lead(ts) OVER w - ts AS pause
+  FROM calls WINDOW w AS (PARTITION BY username ORDER BY ts, message_id)
+)
+SELECT event_name, next_event, count(*) AS total,
+       count(*) / (SELECT count(*) FROM calls c WHERE c.event_name = s.event_name) AS share
+FROM steps s WHERE pause <= INTERVAL 30 MINUTE GROUP BY event_name, next_event
+"""
+
+ROLLING_ACTIVE_USERS = with_ctes(*BASE) + """, active AS (
+  SELECT DISTINCT company, username, CAST("timestamp" AS DATE) AS date FROM cleansed WHERE company IS NOT NULL
+),
+calendar AS (
+  SELECT company, CAST(unnest(generate_series(min(date), (SELECT max(date) FROM active), INTERVAL 1 DAY)) AS DATE) AS today
+  FROM active GROUP BY company
+)
+SELECT c.company, strftime(c.today, '%Y-%m-%d') AS day, count(DISTINCT username) FILTER (date = today) AS daily_users,
+       count(DISTINCT username) FILTER (date > today - 7) AS weekly_users, count(DISTINCT username) AS monthly_users,
+       count(DISTINCT username) FILTER (date = today) / nullif(count(DISTINCT username), 0) AS stickiness
+FROM calendar c LEFT JOIN active a ON a.company = c.company AND a.date <= c.today AND a.date > c.today - 30
+GROUP BY c.company, c.today
+"""
+
 QUERIES = {
+    "next_events": NEXT_EVENTS,
+    "rolling_active_users": ROLLING_ACTIVE_USERS,
     "user_sessions": USER_SESSIONS,
     "signin_to_confirm": SIGNIN_TO_CONFIRM,
     "stitch_anonymous_activity": STITCH_ANONYMOUS_ACTIVITY,

@@ -189,6 +189,10 @@ class ReportContext:
         """Take the whole log's counts from here (columns as in ``event_counts``) in place of counting it."""
         self.__dict__["event_counts"] = self.keep(counts)
 
+    def use_user_weeks(self, user_weeks: DataFrame) -> None:
+        """Report on these user-weeks of the trailing window in place of those of the log."""
+        self.__dict__["batch_user_weeks"] = self.keep(user_weeks)
+
     def use_catalog(self, stored: DataFrame) -> None:
         """Extend this stored catalogue instead of the table's (before ``catalog`` is used)."""
         self._catalog = stored

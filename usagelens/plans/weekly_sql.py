@@ -91,6 +91,14 @@ CONTINUE_USER_WEEKS = with_ctes(*BATCH, *SIZES, MOVED, REFRESHED) + """
 SELECT DISTINCT * FROM (SELECT * FROM refreshed UNION ALL SELECT * FROM moved)
 """
 
+PUBLISH_HISTORY_CHANGES = "WITH stored AS (" + CONTINUE_USER_WEEKS + """),
+added AS (SELECT company, count(*) AS n FROM (SELECT * FROM stored EXCEPT SELECT * FROM user_week_history) GROUP BY company),
+removed AS (SELECT company, count(*) AS n FROM (SELECT * FROM user_week_history EXCEPT SELECT * FROM stored) GROUP BY company)
+SELECT s.company, coalesce(any_value(a.n), 0) AS added_rows, coalesce(any_value(r.n), 0) AS removed_rows, count(*) AS rows
+FROM stored s LEFT JOIN added a ON a.company = s.company LEFT JOIN removed r ON r.company = s.company
+WHERE a.n > 0 OR r.n > 0 GROUP BY s.company
+"""
+
 CONTINUE_COMPANY_WEEKS = with_ctes(*BATCH, *SIZES, CONTINUED) + "SELECT * FROM continued"
 
 REFRESH_COMPANY_SIZE = with_ctes(*BATCH, *SIZES, REFRESHED) + "SELECT * FROM refreshed"
@@ -159,4 +167,6 @@ QUERIES = {
     "company_week_trend": COMPANY_WEEK_TREND,
     "read_history_as_of": READ_HISTORY_AS_OF,
     "weekly_company_report": CONTINUE_USER_WEEKS,
+    "publish_history_changes": PUBLISH_HISTORY_CHANGES,
+    "streaming_weekly_company_report": CONTINUE_USER_WEEKS,
 }

@@ -1,5 +1,6 @@
 """Readers of the stored tables and the versioned report store."""
 
+from usagelens.sources.buckets import BucketedTables
 from usagelens.sources.store import ReportStore, store_root
 from usagelens.sources.tables import (
     SchemaError,
@@ -12,6 +13,7 @@ from usagelens.sources.tables import (
 )
 
 __all__ = [
+    "BucketedTables",
     "ReportStore",
     "SchemaError",
     "Tables",

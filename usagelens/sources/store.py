@@ -78,6 +78,12 @@ def store_root(spark: SparkSession, label: str = "reports") -> str:
     return f"{shared_folder(spark)}/usagelens-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class ReportStore:
     """Report tables under one root folder (any Hadoop-compatible path)."""
 
@@ -220,8 +226,7 @@ class ReportStore:
     def _removed(self, paths: list[str]) -> list[str]:
         """Delete those folders that this object has written; returns the others."""
         for path in self._written.intersection(paths):
-            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            delete_folder(self.spark, path)
         return [path for path in paths if path not in self._written]
 
     def stored_versions(self, job: str) -> set[tuple[str, str]]:

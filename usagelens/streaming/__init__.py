@@ -10,6 +10,7 @@ from usagelens.streaming.activity import (
     read_deliveries,
     read_activity_stream,
 )
+from usagelens.streaming.weekly import keep_trailing_week
 
 __all__ = [
     "company_event_counts",
@@ -17,6 +18,7 @@ __all__ = [
     "dedupe_deliveries",
     "event_catalog",
     "first_deliveries",
+    "keep_trailing_week",
     "latest_counts",
     "read_deliveries",
     "read_activity_stream",
