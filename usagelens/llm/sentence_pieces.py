@@ -2,7 +2,8 @@
 
 The transducer is composed of the normaliser, the trie of the pieces and the byte
 fallback for characters that no piece has. Its arcs read a piece's characters and
-write its id. A byte-pair model orders its merges, which path weights say like this: a
+write its id. In a unigram model an arc costs the negative log-probability of its piece,
+and the cheapest path is the segmentation. A byte-pair model orders its merges, which path weights say like this: a
 piece after another costs nothing if merging their characters alone leaves the
 boundary between them in place, and infinitely much if not. Of all ways through
 a text exactly one then has a finite weight, and it is the model's segmentation.
@@ -23,8 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.llm.character_map import CharacterMap
+
 SPACE = "▁"
-_NORMAL, _BYTE, _BYTE_PAIR_MODEL = 1, 6, 2
+_NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
+_UNIGRAM_MODEL, _BYTE_PAIR_MODEL = 1, 2
+# How much more a character without a piece costs than the least likely piece.
+_UNKNOWN_PENALTY = 10.0
 _REMEMBERED_CHUNKS, _REMEMBERED_PAIRS = 400_000, 1_000_000
 
 
@@ -54,13 +60,21 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class PieceTransducer:
-    """A byte-pair ``.model`` file with an identity normaliser, compiled for encoding and decoding."""
+    """A unigram or byte-pair ``.model`` file, compiled for encoding and decoding.
+
+    The library adds up a unigram path in single precision over the whole text. Where two
+    segmentations cost the same but for its rounding, it may choose the other one.
+    """
 
     def __init__(self, model_file: bytes):
         model = list(_fields(model_file))
         trainer, normaliser = (dict(_fields(next((v for n, v in model if n == part), b""))) for part in (2, 3))
-        if trainer.get(3, 1) != _BYTE_PAIR_MODEL or normaliser.get(2):
-            raise ValueError("only byte-pair models without a character map are supported")
+        kind_of_model = trainer.get(3, _UNIGRAM_MODEL)
+        if kind_of_model not in (_UNIGRAM_MODEL, _BYTE_PAIR_MODEL) or trainer.get(24):
+            raise ValueError("only unigram and byte-pair models with spaces before words are supported")
+        self._find_path = self._cheapest_path if kind_of_model == _UNIGRAM_MODEL else self._shortest_path
+        self._map = CharacterMap(normaliser[2]) if normaliser.get(2) else None
+        self._unknown: int | None = None if trainer.get(35) else trainer.get(40, 0)
         self._dummy_prefix, self._strip = normaliser.get(3, 1), normaliser.get(4, 1)
         self._texts: list[bytes] = []
         self._scores: dict[str, float] = {}
@@ -70,7 +84,11 @@ class PieceTransducer:
             piece = dict(_fields(message))
             text, kind = piece[1].decode(), piece.get(3, _NORMAL)
             self._texts.append(text.encode() if kind == _NORMAL else b"")
-            if kind == _BYTE:
+            if kind == _USER_DEFINED:
+                raise ValueError("models with user-defined pieces are not supported")
+            if kind == _UNKNOWN:
+                self._texts[number] = trainer.get(44, " \u2047 ".encode())
+            elif kind == _BYTE:
                 self._texts[number] = bytes([int(text[3:5], 16)])
                 self._byte_ids[int(text[3:5], 16)] = number
             elif kind == _NORMAL:
@@ -83,10 +101,13 @@ class PieceTransducer:
             node[""] = text
         self._id_bytes = {text: struct.pack("<i", number) for text, number in self._ids.items()}
         self._neighbours = {pair for text in self._ids for pair in zip(text, text[1:])}
+        self._dearest = _UNKNOWN_PENALTY - min(self._scores.values(), default=0.0)
         # No piece goes on with a space after another character, or holds a line feed: texts can be cut there.
-        if any(SPACE in text.lstrip(SPACE) or "\n" in text for text in self._ids):
-            raise ValueError("this model has pieces that go across words")
         self._chunk = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        if any(SPACE in text.lstrip(SPACE) or "\n" in text for text in self._ids):
+            if kind_of_model == _BYTE_PAIR_MODEL:
+                raise ValueError("this byte-pair model has pieces that go across words")
+            self._chunk = re.compile(".+", re.DOTALL)
         self._edges: dict[str, tuple[list, list]] = {}
         self._pairs: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
@@ -131,10 +152,33 @@ class PieceTransducer:
             else:
                 j += 1
 
+    def _fallback(self, character: str) -> bytes:
+        """The ids of a character that no piece has: its bytes, or the unknown piece."""
+        ids = [self._byte_ids[b] for b in character.encode("utf-8", "replace")] if self._unknown is None else [self._unknown]
+        return np.array(ids, "<i4").tobytes()
+
+    def _cheapest_path(self, chunk: str) -> bytes:
+        """The ids on the path of least cost; of equal ones, that whose last piece is longer."""
+        costs, last = [0.0, *[float("inf")] * len(chunk)], [""] * (len(chunk) + 1)
+        for start in range(len(chunk)):
+            so_far, alone = costs[start], False
+            for piece in self._pieces_at(chunk, start):
+                end, cost = start + len(piece), so_far - self._scores[piece]
+                alone |= len(piece) == 1
+                if cost < costs[end]:
+                    costs[end], last[end] = cost, piece
+            if not alone and so_far + self._dearest < costs[start + 1]:
+                costs[start + 1], last[start + 1] = so_far + self._dearest, ""
+        ids, end = [], len(chunk)
+        while end:
+            ids.append(self._id_bytes[last[end]] if last[end] else self._fallback(chunk[end - 1]))
+            end -= len(last[end]) or 1
+        return b"".join(reversed(ids))
+
     def _shortest_path(self, chunk: str) -> bytes:
         """The ids on the only path of finite weight, found by trying longer pieces first."""
         if chunk not in self._trie and len(chunk) == 1:
-            return np.array([self._byte_ids[b] for b in chunk.encode("utf-8", "replace")], "<i4").tobytes()
+            return self._fallback(chunk)
         if len(self._pairs) > _REMEMBERED_PAIRS:
             self._pairs.clear()
         size, pairs = len(chunk), self._pairs
@@ -178,12 +222,14 @@ class PieceTransducer:
         for start, end in zip([0, *cuts], [*cuts, len(chunk)]):
             part = chunk[start:end]
             if part not in known:
-                known[part] = self._shortest_path(part)
+                known[part] = self._find_path(part)
             ids.append(known[part])
         return b"".join(ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian 32-bit integers, without begin or end."""
+        if self._map and text:
+            text = self._map.apply(text)
         if self._strip and text:
             text = re.sub(" +", " ", text.strip(" "))
         if not text:
@@ -194,7 +240,12 @@ class PieceTransducer:
         known = self._known
         for chunk in set(chunks).difference(known):
             known[chunk] = self._learn(chunk)
-        return b"".join(map(known.__getitem__, chunks))
+        encoded = b"".join(map(known.__getitem__, chunks))
+        if self._unknown is None:
+            return encoded
+        ids = np.frombuffer(encoded, "<i4")
+        again = (ids[1:] == self._unknown) & (ids[:-1] == self._unknown)  # a run of unknown characters is one piece
+        return ids[np.append(True, ~again)].tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self._texts.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(SPACE, " ")
