@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelens.llm.scratch import stored
+
 CRLF = "\r\n"
 HTTP_HEADER = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}{CRLF}"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# What ends a header and a record.
+_END = CRLF + CRLF
+
 _RECORDS = "page_id long, header string, block_start string, payload_sha256 string"
 _PAYLOADS = "payload_sha256 string, payload binary"
 
@@ -30,6 +35,15 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
+def _stated(field: str) -> Column:
+    """A value in the ``header`` of a record, or an empty text."""
+    return F.regexp_extract("header", rf"\r\n{field}", 1)
+
+
+def _fail(message: str, column: str) -> Column:
+    return F.raise_error(F.concat(F.lit(message), column)).cast("string")
+
+
 def write_archive(
     pages: DataFrame, folder: str, *, captured_at: str = "1970-01-01T00:00:00Z", revisit_from_bytes: int = 0
 ) -> None:
@@ -57,7 +71,8 @@ def write_archive(
         F.octet_length("payload").alias("bytes"),
         base32_sha1(F.col("payload")).alias("sha1"),
     )
-    newest = light.groupBy("payload_sha256").agg(F.max("page_id").alias("response_id"))
+    # Stored first: Spark can split a payload with very many copies only in a join that follows no grouping.
+    newest = stored(light.groupBy("payload_sha256").agg(F.max("page_id").alias("response_id")), "web-archive-responses")
     revisits = (F.col("page_id") != F.col("response_id")) & (F.col("bytes") >= revisit_from_bytes)
     fields = F.concat(
         F.lit(f"WARC/1.1{CRLF}WARC-Type: "),
@@ -84,47 +99,50 @@ def write_archive(
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of an archive, with what its header and payload say.
+    """One row per original WARC record of an archive, with what it says.
 
-    ``payload_bytes`` and ``payload_digest`` come from the stored bytes. Reading
-    fails if these don't have the SHA-256 digest that they are stored under, or
-    if a header states another SHA-1 digest. ``record`` is the original WARC record;
-    it and ``payload`` cost nothing unless selected.
+    ``record`` is put together from the exact header and the payload, and every other
+    column is read from it. A revisit has no payload of its own; its ``payload`` is the
+    one that it refers to. Reading fails if a payload doesn't have the SHA-256 digest
+    that it is stored under, or if a record states another SHA-1 digest or length.
     """
-    payloads = (
-        spark.read.schema(_PAYLOADS)
-        .parquet(f"{folder}/payloads")
-        .select(
-            "payload_sha256",
-            "payload",
-            F.octet_length("payload").cast("long").alias("payload_bytes"),
-            F.when(F.sha2("payload", 256) == F.col("payload_sha256"), base32_sha1(F.col("payload")))
-            .otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "payload_sha256")).cast("string"))
-            .alias("payload_digest"),
-        )
-    )
-    header = F.col("header")
-    stated = F.regexp_extract(header, r"\r\nWARC-Payload-Digest: sha1:(\w+)", 1)
-    record_type = F.regexp_extract(header, r"\r\nWARC-Type: (\w+)", 1)
-    refers_to = F.regexp_extract(header, r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>", 1)
-    return (
+    is_revisit = F.col("header").contains(f"{CRLF}WARC-Type: revisit{CRLF}")
+    rebuilt = (
         spark.read.schema(_RECORDS)
         .parquet(f"{folder}/records")
-        .join(payloads, "payload_sha256")
+        .join(spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads"), "payload_sha256")
         .select(
-            "page_id",
-            "payload_bytes",
-            F.when(stated == F.col("payload_digest"), stated)
-            .otherwise(F.raise_error(F.concat(F.lit("header and payload differ: "), header)).cast("string"))
-            .alias("payload_digest"),
-            record_type.alias("record_type"),
-            F.when(refers_to != "", refers_to.cast("long")).alias("refers_to"),
-            "payload",
+            "payload_sha256",
+            F.when(is_revisit, F.col("payload")).alias("referred"),
             F.concat(
-                header.cast("binary"),
+                F.col("header").cast("binary"),
                 F.col("block_start").cast("binary"),
-                F.when(record_type == "revisit", F.lit(b"")).otherwise(F.col("payload")),
-                F.lit((CRLF + CRLF).encode()),
+                F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
+                F.lit(_END.encode()),
             ).alias("record"),
         )
     )
+    block = F.col("block")
+    parsed = (
+        rebuilt.withColumn("header", F.substring_index(F.col("record").cast("string"), _END, 1))
+        .withColumn("block", F.substring("record", F.octet_length("header") + len(_END) + 1, _stated("Content-Length: (\\d+)").cast("int")))
+        .withColumn("own", F.substring("block", F.octet_length(F.substring_index(block.cast("string"), _END, 1)) + len(_END) + 1, F.octet_length("block")))
+        .withColumn("payload", F.coalesce("referred", "own"))
+        .withColumn("sha1", base32_sha1(F.col("payload")))
+    )
+    whole = F.octet_length("record") == F.octet_length("header") + F.octet_length("block") + 2 * len(_END)
+    right = whole & (_stated("WARC-Payload-Digest: sha1:(\\w+)") == F.col("sha1"))
+    refers_to = _stated("WARC-Refers-To: <urn:page:(-?\\d+)>")
+    page_id = _stated("WARC-Record-ID: <urn:page:(-?\\d+)>")
+    return parsed.select(
+        F.when(page_id != "", page_id.cast("long")).alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(F.sha2("payload", 256) != F.col("payload_sha256"), _fail("damaged payload ", "payload_sha256"))
+        .when(~right, _fail("header and payload differ: ", "header"))
+        .otherwise(F.col("sha1"))
+        .alias("payload_digest"),
+        _stated("WARC-Type: (\\w+)").alias("record_type"),
+        F.when(refers_to != "", refers_to.cast("long")).alias("refers_to"),
+        "payload",
+        "record",
+    )
