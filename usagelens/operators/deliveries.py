@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """One row per ``message_id``: the delivery received first.
 
-    One hash aggregate keyed by ``message_id``, which has no hot keys; copies
-    received at the same instant are identical, so any of them will do.
+    Copies received at the same instant are identical, so any of them will do. Few calls
+    are delivered twice, so merging copies before the shuffle would sort every input split for
+    nothing. The rows are only put in order behind it, in partitions of moderate size, and
+    columns that nobody reads afterwards are not shuffled.
     """
-    columns = [c for c in rows.columns if c != "message_id"]
-    picked = rows.groupBy("message_id").agg(F.min_by(F.struct(*columns), "receivedAt").alias("row"))
-    return picked.select("message_id", *[F.col(f"row.{c}").alias(c) for c in columns])
+    by_receipt = Window.partitionBy("message_id").orderBy(F.col("receivedAt").asc_nulls_last())
+    received_before = F.lag(F.lit(True)).over(by_receipt)
+    return rows.withColumn("received_before", received_before).filter("received_before IS NULL").drop("received_before")
