@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from fixtures import catalog_table, raw_table, settings_table
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from usagelens import schemas
 from usagelens.plans import champion, daily, weekly
+from usagelens.plans.context import ReportContext
 from usagelens.sources.store import ReportStore
 
 
@@ -106,3 +108,12 @@ def test_command_line_runs_a_job(spark, log_dir, tmp_path):
     main(["weekly", "--tables", log_dir, "--store", store_dir])
     history = weekly.stored_user_weeks(ReportStore(spark, store_dir))
     assert weeks_by_company(history) == {"acme": [1], "zeta": [1]}
+
+
+def test_shared_frames_are_stored_in_few_partitions_and_removed_afterwards(spark, tmp_path):
+    ctx = ReportContext(spark, str(tmp_path), cache=True)
+    kept = ctx.keep(spark.range(100).groupBy((F.col("id") % 10).alias("k")).count())
+    assert kept.count() == 10 and kept.rdd.getNumPartitions() == 1
+    folder = kept.inputFiles()[0].removeprefix("file://").rpartition("/")[0]
+    ctx.release()
+    assert not os.path.exists(folder)

@@ -23,6 +23,7 @@ from usagelens.operators import history as H
 from usagelens.operators import usage as U
 from usagelens.operators import weeks as W
 from usagelens.settings import ReportSettings, load_settings
+from usagelens.sources.store import delete_folder, store_root
 from usagelens.sources.tables import Tables, newest_event_time
 
 
@@ -35,7 +36,7 @@ class ReportContext:
     ``end``) and ``settings`` may be passed in when already known, and
     ``newest_hint`` bounds the search for the newest event. ``activity`` is the path of
     an activity log to read in place of the raw one. With ``cache`` the
-    frames several outputs share are kept in memory until :meth:`release`.
+    frames several outputs share are stored until :meth:`release`.
     """
 
     def __init__(
@@ -56,7 +57,7 @@ class ReportContext:
     ):
         self.spark = spark
         self.cache = cache
-        self._persisted: list[DataFrame] = []
+        self._kept: list[str] = []
         self._newest_hint = newest_hint
         # Values known up front fill the cached properties that would compute them.
         if window_end is not None:
@@ -71,17 +72,23 @@ class ReportContext:
         self._catalog = catalog
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Keep a frame that several outputs reuse in memory, when this run caches."""
+        """Store a frame that several outputs reuse until :meth:`release`, when this run caches.
+
+        It goes to a folder of its own, not to memory: a frame in memory keeps the partitions of the
+        shuffle that made it, and every later step that joins it would have to run in as many, however small.
+        """
         if not self.cache:
             return df
-        self._persisted.append(df.persist())
-        return df
+        folder = store_root(self.spark, "shared")
+        self._kept.append(folder)
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def release(self) -> None:
-        """Drop every frame this context kept in memory."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Delete every frame that this context has stored for its own use."""
+        for folder in self._kept:
+            delete_folder(self.spark, folder)
+        self._kept.clear()
 
     # ---- configuration and stored tables ----------------------------------
 
@@ -130,7 +137,7 @@ class ReportContext:
 
         One hash aggregate over the whole log; its result (companies x events)
         feeds the catalogue, the whole-log counts and the latest day. A job that
-        writes several of those (``cache=True``) keeps it in memory meanwhile.
+        writes several of those (``cache=True``) stores it meanwhile.
         """
         rows = self.cleansed()
         counts = rows.groupBy("company", "events").agg(
