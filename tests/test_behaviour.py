@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from types import SimpleNamespace
 
+from reads import counted
+
 from usagelens.operators import behaviour, history
 
 SETTINGS = SimpleNamespace(signin_keyword="ignin", submitted_keyword="Confirm")
@@ -106,3 +108,10 @@ def test_falling_companies_need_three_falls_up_to_their_last_week(spark):
     rows = [(company, week, n) for company, weeks in events.items() for week, n in weeks]
     falling = history.falling_companies(spark.createDataFrame(rows, "company string, week long, all_events long"))
     assert found(falling) == [("falls", 6, 90, 10, 80)]
+
+
+def test_next_events_work_out_each_row_once(spark):
+    rows = [("ann", at("1 09:00"), "m1", "Open"), ("ann", at("1 09:01"), "m2", "Report"), ("bob", at("1 09:00"), "m3", "Open")]
+    log, reads = counted(spark.createDataFrame(rows, "username string, timestamp timestamp_ntz, message_id string, events string"), "events")
+    assert found(behaviour.next_events(log)) == [("Open", "Report", 1, 1 / 2)]
+    assert reads.value == 3

@@ -66,18 +66,20 @@ def next_events(rows: DataFrame) -> DataFrame:
     """
     place = F.struct("timestamp", "message_id", "events")
     moments = rows.select("username", F.date_trunc("minute", "timestamp").alias("minute"), place.alias("at"))
+    moments = moments.repartition("username", "minute")  # one shuffle for both uses
     following = F.lead("at").over(Window.partitionBy("username", "minute").orderBy("at"))
-    within = moments.select(F.col("at").alias("one"), following.alias("next"))
+    within = moments.select(F.col("at").alias("one"), following.alias("next"), F.lit(1).alias("row"))
     minutes = moments.groupBy("username", "minute").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    between = minutes.select(
-        F.col("last").alias("one"), F.lead("first").over(Window.partitionBy("username").orderBy("minute")).alias("next")
+    next_minute = F.lead("first").over(Window.partitionBy("username").orderBy("minute"))
+    between = minutes.select(F.col("last").alias("one"), next_minute.alias("next"), F.lit(0).alias("row"))
+    follows = F.coalesce(F.expr("next.timestamp - one.timestamp <= INTERVAL '30' MINUTE"), F.lit(False))
+    steps = within.unionByName(between).select(
+        F.col("one.events").alias("event_name"), F.when(follows, F.col("next.events")).alias("next_event"), follows.alias("follows"), "row"
     )
-    steps = within.unionByName(between).filter("next.timestamp - one.timestamp <= INTERVAL '30' MINUTE")
-    pairs = steps.groupBy(F.col("one.events").alias("event_name"), F.col("next.events").alias("next_event")).agg(
-        F.count(F.lit(1)).alias("total")
-    )
-    all_rows = rows.groupBy(F.col("events").alias("event_name")).agg(F.count(F.lit(1)).alias("of"))
-    return pairs.join(all_rows, "event_name").select("event_name", "next_event", "total", (F.col("total") / F.col("of")).alias("share"))
+    # Every row is the first of one step within its minute, so these add up to all rows of an event.
+    pairs = steps.groupBy("event_name", "next_event", "follows").agg(F.count(F.lit(1)).alias("total"), F.sum("row").alias("rows"))
+    of = F.sum("rows").over(Window.partitionBy("event_name"))
+    return pairs.withColumn("share", F.col("total") / of).filter("follows").select("event_name", "next_event", "total", "share")
 
 
 def rolling_active_users(rows: DataFrame) -> DataFrame:
