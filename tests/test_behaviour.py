@@ -115,3 +115,13 @@ def test_next_events_work_out_each_row_once(spark):
     log, reads = counted(spark.createDataFrame(rows, "username string, timestamp timestamp_ntz, message_id string, events string"), "events")
     assert found(behaviour.next_events(log)) == [("Open", "Report", 1, 1 / 2)]
     assert reads.value == 3
+
+
+def test_stitching_works_out_each_row_once(spark):
+    rows = [("m1", None, "d1", at("1 09:00")), ("m2", "ann@x.example", "d1", at("1 08:00")), ("m3", None, "d2", at("1 09:00"))]
+    log, reads = counted(spark.createDataFrame(rows, "message_id string, userId string, anonymousId string, timestamp timestamp_ntz"), "userId")
+    assert found(behaviour.stitch_anonymous(log)) == [
+        ("m1", "d1", at("1 09:00"), "ann@x.example", "x"),
+        ("m3", "d2", at("1 09:00"), None, None),
+    ]
+    assert reads.value == 3

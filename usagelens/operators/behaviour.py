@@ -120,32 +120,23 @@ def stitch_anonymous(rows: DataFrame) -> DataFrame:
     order within one device and hour; what an earlier hour left comes from a table
     with one row per device and hour.
     """
-    device, hour = ["anonymousId"], ["anonymousId", "date", "hour"]
-    calls = rows.select(
-        "message_id", "userId", "anonymousId", "timestamp", F.to_date("timestamp").alias("date"), F.hour("timestamp").alias("hour")
-    )
+    # As one value, the device and hour can't be null, so both sides of the join below share their rows.
+    hour = F.struct("anonymousId", F.to_date("timestamp").alias("date"), F.hour("timestamp").alias("hour"))
+    calls = rows.select("message_id", "userId", "timestamp", hour.alias("hour")).repartition("hour")
     # Of several users at one moment, the first by code point counts.
-    signed_in = (
-        calls.filter("userId IS NOT NULL AND anonymousId IS NOT NULL")
-        .groupBy(*hour, "timestamp")
-        .agg(F.min("userId").alias("userId"))
-        .withColumn("seen", F.struct("timestamp", "userId"))
-    )
-    anonymous = calls.filter("userId IS NULL")
-    hours = (
-        anonymous.filter("anonymousId IS NOT NULL").select(*hour, F.lit(None).cast(signed_in.schema["seen"].dataType).alias("seen"))
-        .unionByName(signed_in.select(*hour, "seen"))
-        .groupBy(*hour)
-        .agg(F.min("seen").alias("first"), F.max("seen").alias("last"))
+    moments = (
+        calls.groupBy("hour", "timestamp")
+        .agg(F.min("userId").alias("userId"), F.collect_list(F.when(F.col("userId").isNull(), F.struct("message_id"))).alias("calls"))
+        .withColumn("seen", F.when(F.expr("userId IS NOT NULL AND hour.anonymousId IS NOT NULL"), F.struct("timestamp", "userId")))
     )
-    earlier = Window.partitionBy(*device).orderBy("date", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = moments.groupBy("hour").agg(F.min("seen").alias("first"), F.max("seen").alias("last"), F.max(F.size("calls")).alias("calls"))
+    device = Window.partitionBy("hour.anonymousId")
+    earlier = device.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = hours.select(
-        *hour, F.coalesce(F.max("last").over(earlier), F.min("first").over(Window.partitionBy(*device))).alias("otherwise")
-    )
-    so_far = Window.partitionBy(*hour).orderBy("timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    both = anonymous.drop("userId").withColumn("seen", F.lit(None).cast(signed_in.schema["seen"].dataType)).unionByName(
-        signed_in.select(F.lit(None).cast("string").alias("message_id"), *hour, "timestamp", "seen")
-    )
-    placed = both.withColumn("found", F.max("seen").over(so_far)).filter("seen IS NULL").join(carried, hour, "left")
+        "hour", "calls", F.coalesce(F.max("last").over(earlier), F.min("first").over(device)).alias("otherwise")
+    ).filter("calls > 0").drop("calls")
+    so_far = Window.partitionBy("hour").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = moments.withColumn("found", F.max("seen").over(so_far)).filter(F.size("calls") > 0).join(carried, "hour", "left")
     username = F.coalesce("found", "otherwise")["userId"]
-    return placed.select("message_id", "anonymousId", "timestamp", username.alias("username"), company_key(username).alias("company"))
+    named = placed.select(F.inline("calls"), "hour.anonymousId", "timestamp", username.alias("username"))
+    return named.withColumn("company", company_key(F.col("username")))
