@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from fixtures import catalog_table, settings_table
 from pyspark.sql import functions as F
+from reads import counted
 from test_streaming import deliveries
 
 from usagelens import schemas
@@ -163,3 +164,14 @@ def test_a_clock_that_is_ahead_closes_no_day(spark, tmp_path):
         S.daily_top_events(S.read_activity_stream(spark, landing), SETTINGS, sink, checkpoint).awaitTermination()
     found = S.latest_counts(spark, sink, ["day", "company", "event_name"], ("counted_on",)).collect()
     assert sorted((r.day, r.total) for r in found) == [("2024-01-01", 2), ("2024-01-02", 1), ("2030-01-01", 1)]
+
+
+def test_past_days_are_stored_from_one_pass_over_the_rows(spark, tmp_path):
+    row = (dt.date(2026, 3, 1), "ann@x.example", dt.datetime(2026, 3, 1, 9), "2026-03-01", "Open", "Form-1", 0, "x")
+    names = "report_date date, username string, timestamp timestamp_ntz, day string, events string, properties_value string, label long, company string"
+    rows, reads = counted(spark.createDataFrame([row, row], names), "events")
+    store = ReportStore(spark, str(tmp_path / "days"))
+    daily.store_days(store, rows, ["2026-03-01"])
+    assert [(r.event_name, r.total, r.company) for r in store.read_dated("top_event", schemas.TOP_EVENTS).collect()] == [("Open", 2, "x")]
+    assert [(r.p_value, r.total) for r in store.read_dated("p_values", schemas.PROPERTY_VALUES).collect()] == [("Form", 2)]
+    assert reads.value == 2

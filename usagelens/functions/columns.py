@@ -27,8 +27,13 @@ def company_key(user: Column) -> Column:
 
 
 def clean_property(value: Column) -> Column:
-    """Keep only ASCII letters and Thai characters; '123' becomes ''."""
-    return F.regexp_replace(value, PROPERTY_NOISE, "")
+    """Keep only ASCII letters and Thai characters; '123' becomes ''.
+
+    Each match takes a whole run of kept characters and the noise behind it, which is
+    faster than a search for noise from every character.
+    """
+    kept = PROPERTY_NOISE.replace("[^", "[")
+    return F.regexp_replace(value, rf"({kept}*+)(?:{PROPERTY_NOISE}++|\z)", "$1")
 
 
 def contains_text(value: Column, text: str) -> Column:

@@ -227,15 +227,17 @@ def stored_top_events(spark: SparkSession, tables_dir: str, store: ReportStore)
 # ---- past days ------------------------------------------------------------------
 
 
-def dated_outputs(rows: DataFrame) -> dict[str, DataFrame]:
-    """The three dated tables for the days of ``rows``: cleansed rows with their ``report_date``."""
-    named = rows.filter(F.col("company").isNotNull())
+def store_days(store: ReportStore, rows: DataFrame, dates: list[str]) -> None:
+    """Store the three dated tables for ``dates``, from cleansed rows with their ``report_date``.
+
+    The counts are made from the stored daily rows, so the log is read and cleansed once.
+    """
     daily = rows.withColumnsRenamed({"day": "originalTimestamp", "company": "group"})
-    return {
-        "daily": daily.select("report_date", *schemas.DAILY.fieldNames()),
-        "top_event": U.top_events(named, "report_date"),
-        "p_values": U.property_value_counts(named, "report_date"),
-    }
+    store.write_dates("daily", daily.select("report_date", *schemas.DAILY.fieldNames()), dates)
+    days = F.col("report_date").isin([dt.date.fromisoformat(day) for day in dates])
+    stored = store.read_dated("daily", schemas.DAILY).filter(days).withColumnRenamed("group", "company")
+    store.write_dates("top_event", U.top_events(stored, "report_date"), dates)
+    store.write_dates("p_values", U.property_value_counts(stored, "report_date"), dates)
 
 
 def dated_rows(ctx: ReportContext, start: dt.datetime | None = None, end: dt.datetime | None = None, keep=()) -> DataFrame:
@@ -260,8 +262,7 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str, store: ReportSt
     ctx = ReportContext(spark, tables_dir, cache=True)
     rows = dated_rows(ctx)
     if dates := _dates(rows):
-        for name, table in dated_outputs(rows).items():
-            store.write_dates(name, table, dates)
+        store_days(store, rows, dates)
         try:
             counts = extend_event_counts(ctx, store)
             ctx.use_catalog(prior_catalog(store, ctx.tables, dates[0]))
@@ -286,20 +287,23 @@ def restate_late_days(
     if store is None:
         store = ReportStore(spark, store_root(spark, "restated"))
         in_time = dated_rows(ctx, keep=("receivedAt",)).filter(~late)
-        for name, table in dated_outputs(in_time).items():
-            store.write_dates(name, table, _dates(in_time))
+        if in_time_dates := _dates(in_time):
+            store_days(store, in_time, in_time_dates)
     arrived = C.cleanse(ctx.tables.activity(received_from=received_from, extra=("receivedAt",)), ctx.settings, keep=("receivedAt",))
     dates = _dates(arrived.withColumn("report_date", F.to_date("timestamp")).filter(late))
     first, last = (C.day_bounds(dates[0])[0], C.day_bounds(dates[-1])[1]) if dates else (dt.datetime.max, None)
     rows = dated_rows(ctx, first, last, keep=("receivedAt",)).filter(F.col("report_date").isin([dt.date.fromisoformat(day) for day in dates]))
     if dates:
-        for name, table in dated_outputs(rows).items():
-            store.write_dates(name, table, dates)
-    return (
-        rows.filter(F.col("company").isNotNull())
+        store_days(store, rows, dates)
+    missed = (
+        rows.filter(late)
+        .filter(F.col("company").isNotNull())
         .groupBy("report_date", "company", F.col("events").alias("event_name"))
-        .agg(F.count_if(~late).alias("reported_total"), F.count(F.lit(1)).alias("total"))
-        .filter("total > reported_total")
+        .agg(F.count(F.lit(1)).alias("missed"))
+    )
+    full = store.read_dated("top_event", schemas.TOP_EVENTS)
+    return missed.join(full, ["report_date", "company", "event_name"]).select(
+        "report_date", "company", "event_name", (F.col("total") - F.col("missed")).alias("reported_total"), "total"
     )
 
 
