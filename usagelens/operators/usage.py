@@ -7,7 +7,7 @@ how many rows the log has, and on the event catalogue, a small dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.functions import clean_property
@@ -18,6 +18,11 @@ def event_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("company", "events").agg(F.count(F.lit(1)).alias("total"))
 
 
+def last_day() -> Column:
+    """The newest day of a group of cleansed rows, found by time: the greatest text would take a sort of all rows."""
+    return F.date_format(F.max("timestamp"), "yyyy-MM-dd").alias("last_day")
+
+
 def company_event_counts(cleansed: DataFrame) -> DataFrame:
     """Per company with a key and event name: how many rows. Columns company, event_name, total."""
     counts = event_counts(cleansed.filter(F.col("company").isNotNull()))

@@ -140,9 +140,7 @@ class ReportContext:
         writes several of those (``cache=True``) stores it meanwhile.
         """
         rows = self.cleansed()
-        counts = rows.groupBy("company", "events").agg(
-            F.count(F.lit(1)).alias("total"), F.max("day").alias("last_day")
-        )
+        counts = rows.groupBy("company", "events").agg(F.count(F.lit(1)).alias("total"), U.last_day())
         return self.keep(counts)
 
     @cached_property

@@ -169,7 +169,7 @@ def extend_event_counts(ctx: ReportContext, store: ReportStore) -> dict[str, Dat
     added = ctx.keep(
         C.cleanse(raw, ctx.settings, keep=("receivedAt",))
         .groupBy("company", "events", closed.alias("closed"))
-        .agg(F.count(F.lit(1)).alias("total"), F.max("day").alias("last_day"))
+        .agg(F.count(F.lit(1)).alias("total"), U.last_day())
     )
     known = ctx.keep(U.summed_counts(known.unionByName(added.filter("closed").drop("closed"))))
     ctx.use_event_counts(U.summed_counts(known.unionByName(added.filter("NOT closed").drop("closed"))))
